@@ -52,3 +52,36 @@ def recommend_unseen(spark: SparkSession, data_dir: str, model_id: int = DEFAULT
     ).select("user_id", "book_id")
     lists = exact_lists(readers, books, model_id, k, exclude=seen)
     return topk.explode_ranked(lists, ["user_id"])
+
+
+# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+
+_RANKED_SQL = """
+WITH r AS (SELECT user_id, features FROM reader_factors WHERE model_id = 2 {reader_filter}),
+b AS (SELECT book_id, features FROM book_factors WHERE model_id = 2),
+s AS (SELECT r.user_id, b.book_id, list_dot_product(r.features::DOUBLE[], b.features::DOUBLE[]) AS score
+      FROM r, b {pair_filter}),
+t AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, book_id) AS rank FROM s)
+SELECT * FROM t WHERE rank <= {k}
+"""
+
+
+def ranked_sql(k: int = 500, reader_filter: str = "", pair_filter: str = "") -> str:
+    """Top-k books per reader by brute force, long form (user_id, book_id, score, rank)."""
+    return _RANKED_SQL.format(k=k, reader_filter=reader_filter, pair_filter=pair_filter)
+
+
+def lists_sql(ranked: str) -> str:
+    return (f"SELECT user_id, list({{'book_id': book_id, 'score': score}} ORDER BY rank) AS recommendations "
+            f"FROM ({ranked}) GROUP BY user_id")
+
+
+RECOMMEND_ALL_READERS_SQL = lists_sql(ranked_sql(500))
+
+RECOMMEND_HELDOUT_READERS_SQL = lists_sql(ranked_sql(
+    500, reader_filter="AND user_id IN (SELECT user_id FROM interactions WHERE is_read = 1 "
+                       "AND book_id IS NOT NULL AND rating >= 3)"))
+
+RECOMMEND_UNSEEN_SQL = "SELECT user_id, CAST(rank AS INTEGER) AS rank, book_id, score FROM (" + ranked_sql(
+    10, pair_filter="WHERE NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = r.user_id "
+                    "AND i.book_id = b.book_id)") + ")"

@@ -133,3 +133,64 @@ def augmented_cosine(spark: SparkSession, data_dir: str, model_id: int = DEFAULT
     denom = norm("rv") * F.col("max_book_norm")
     cosine = F.when(denom > 0, inner / denom)
     return joined.select("user_id", "book_id", inner.alias("inner"), cosine.alias("cosine"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for checking the jobs above.
+
+PREDICT_RATINGS_SQL = """
+SELECT i.user_id, i.book_id, i.rating,
+  list_dot_product(r.features::DOUBLE[], b.features::DOUBLE[]) AS prediction
+FROM interactions i
+JOIN reader_factors r ON r.user_id = i.user_id AND r.model_id = 2
+JOIN book_factors b ON b.book_id = i.book_id AND b.model_id = 2
+WHERE i.is_read = 1
+"""
+
+HELDOUT_RMSE_SQL = f"""
+SELECT sqrt(avg(power(rating - prediction, 2))) AS rmse, count(*) AS rows
+FROM ({PREDICT_RATINGS_SQL}) WHERE rating IS NOT NULL
+"""
+
+GLOBAL_MEAN_BASELINE_SQL = f"""
+WITH p AS (SELECT * FROM ({PREDICT_RATINGS_SQL}) WHERE rating IS NOT NULL),
+m AS (SELECT avg(rating) AS mean_rating FROM p)
+SELECT (SELECT mean_rating FROM m) AS mean_rating,
+  sqrt(avg(power(rating - (SELECT mean_rating FROM m), 2))) AS baseline_rmse,
+  sqrt(avg(power(rating - prediction, 2))) AS model_rmse, count(*) AS rows
+FROM p
+"""
+
+COLD_START_ROWS_SQL = """
+WITH rows AS (SELECT user_id, book_id FROM interactions
+              WHERE is_read = 1 AND user_id IS NOT NULL AND book_id IS NOT NULL),
+f AS (SELECT m.model_id, r.user_id, r.book_id,
+        EXISTS (SELECT 1 FROM reader_factors x WHERE x.model_id = m.model_id AND x.user_id = r.user_id) AS has_r,
+        EXISTS (SELECT 1 FROM book_factors y WHERE y.model_id = m.model_id AND y.book_id = r.book_id) AS has_b
+      FROM model_runs m, rows r)
+SELECT model_id, count(*) AS rows_total, count(*) FILTER (WHERE NOT has_r) AS rows_no_reader,
+  count(*) FILTER (WHERE NOT has_b) AS rows_no_book, count(*) FILTER (WHERE has_r AND has_b) AS rows_kept,
+  count(DISTINCT user_id) AS readers_total, count(DISTINCT user_id) FILTER (WHERE has_r AND has_b) AS readers_kept
+FROM f GROUP BY model_id
+"""
+
+FACTOR_NORMS_SQL = """
+WITH v AS (
+  SELECT 'reader' AS side, model_id, user_id AS id, features FROM reader_factors
+  UNION ALL SELECT 'book', model_id, book_id, features FROM book_factors),
+n AS (SELECT side, model_id, id, sqrt(list_sum(list_transform(features, lambda x: x::DOUBLE * x::DOUBLE))) AS norm FROM v),
+m AS (SELECT model_id, max(norm) AS max_book_norm FROM n WHERE side = 'book' GROUP BY model_id)
+SELECT n.side, n.model_id, n.id, n.norm, m.max_book_norm FROM n LEFT JOIN m USING (model_id)
+"""
+
+AUGMENTED_COSINE_SQL = """
+WITH m AS (SELECT max(sqrt(list_sum(list_transform(features, lambda x: x::DOUBLE * x::DOUBLE)))) AS mx
+           FROM book_factors WHERE model_id = 2),
+p AS (SELECT DISTINCT user_id, book_id FROM interactions
+      WHERE is_read = 1 AND user_id IS NOT NULL AND book_id IS NOT NULL),
+j AS (SELECT p.user_id, p.book_id, list_dot_product(r.features::DOUBLE[], b.features::DOUBLE[]) AS "inner",
+        sqrt(list_sum(list_transform(r.features, lambda x: x::DOUBLE * x::DOUBLE))) AS rn
+      FROM p JOIN reader_factors r ON r.user_id = p.user_id AND r.model_id = 2
+      JOIN book_factors b ON b.book_id = p.book_id AND b.model_id = 2)
+SELECT user_id, book_id, "inner", CASE WHEN rn * (SELECT mx FROM m) > 0 THEN "inner" / (rn * (SELECT mx FROM m)) END
+  AS cosine FROM j
+"""
