@@ -204,3 +204,59 @@ def retrain_after_merge(spark: SparkSession, data_dir: str, rank: int = 20, reg_
     save_model(FactorModel(readers, books, params_frame(spark, new_id, rank, reg_param, max_iter, seed,
                                                         "retrained on the merged shelf state")), f"{out}/model")
     return as_sides(load_model(spark, f"{out}/model"))
+
+
+def _rated(df: DataFrame) -> DataFrame:
+    return df.where((F.col("is_read") == 1) & F.col("rating").isNotNull())
+
+
+def online_factor_updates(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Reader and book vectors updated batch by batch from the feed, without full retraining.
+
+    For each micro-batch of clean events, the touched readers get a new vector
+    from their merged shelf rows with the version's book vectors held fixed,
+    then the touched books get a new vector from their rows with the current
+    reader vectors held fixed: one alternating least-squares sweep limited to
+    what the batch changed. Updates are written per batch
+    (``<out>/vectors/batch=<id>``, overwrite on replay); the current vector of
+    an id is its latest update, else its saved vector.
+    """
+    rank, reg = _version_params(spark, data_dir, model_id)
+    readers, books, _ = load_version(spark, data_dir, model_id)
+    snapshot = read_interactions(spark, data_dir)
+    out = run_folder(spark, "online_factor_updates")
+    vec_path = f"{out}/vectors"
+
+    def current_vectors(side: str, base: DataFrame, id_col: str, batch_id: int) -> DataFrame:
+        base = base.select(F.col(id_col).alias("id"), F.transform("features", lambda x: x.cast("double"))
+                           .alias("features"), F.lit(-1).cast("bigint").alias("batch"))
+        if batch_id > 0:
+            done = spark.read.option("basePath", vec_path).parquet(vec_path).where(
+                (F.col("side") == side) & (F.col("batch") < batch_id)).select("id", "features", "batch")
+            base = base.unionByName(done)
+        return base.groupBy("id").agg(F.max_by("features", "batch").alias("features"))
+
+    def after(batch_id: int, fresh: DataFrame) -> None:
+        events = ingest.clean_table(spark, out)
+        touched_r = fresh.select("user_id").distinct()
+        touched_b = fresh.select("book_id").distinct()
+        rows_r = merge_events(snapshot.join(touched_r, "user_id", "left_semi"),
+                              events.join(touched_r, "user_id", "left_semi"))
+        bvec = current_vectors("book", books, "book_id", batch_id)
+        new_r = solve_vectors(_rated(rows_r).join(bvec.withColumnRenamed("id", "book_id"), "book_id").select(
+            F.col("user_id").alias("id"), "features", "rating"), rank, reg)
+        rvec = current_vectors("reader", readers, "user_id", batch_id).join(new_r.select("id"), "id", "left_anti") \
+            .unionByName(new_r.select("id", "features"))
+        rows_b = merge_events(snapshot.join(touched_b, "book_id", "left_semi"),
+                              events.join(touched_b, "book_id", "left_semi"))
+        new_b = solve_vectors(_rated(rows_b).join(rvec.withColumnRenamed("id", "user_id"), "user_id").select(
+            F.col("book_id").alias("id"), "features", "rating"), rank, reg)
+        upd = new_r.select(F.lit("reader").alias("side"), "id", "features").unionByName(
+            new_b.select(F.lit("book").alias("side"), "id", "features"))
+        upd.write.mode("overwrite").parquet(f"{vec_path}/batch={batch_id}")
+
+    ingest.run_ingest(spark, data_dir, out, FEED_GLOB, on_batch=after)
+    updates = spark.read.option("basePath", vec_path).parquet(vec_path)
+    latest = updates.groupBy("side", "id").agg(F.max_by("features", "batch").alias("features"),
+                                                F.max("batch").alias("batch"))
+    return latest.select("side", "id", "features", "batch")
