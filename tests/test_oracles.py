@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_lists, assert_same_rows, rows_of_duck, rows_of_spark
-from shelfwise.plans import evaluation, preparation, quality, retrieval, scoring
+from shelfwise.plans import evaluation, preparation, quality, retrieval, scoring, training
 
 CASES = {
     "filter_read": (preparation.filter_read, preparation.FILTER_READ_SQL),
@@ -13,6 +13,9 @@ CASES = {
     "sample_readers": (preparation.sample_readers, preparation.SAMPLE_READERS_SQL),
     "split_readers": (preparation.split_readers, preparation.SPLIT_READERS_SQL),
     "holdout_rows": (preparation.holdout_rows, preparation.HOLDOUT_ROWS_SQL),
+    "prepare_splits": (lambda spark, d: preparation.prepare_splits(spark, d, fraction=0.5),
+                       preparation.PREPARE_SPLITS_SQL.replace("< 0.01", "< 0.5")),
+    "id_dictionary": (training.id_dictionary, training.ID_DICTIONARY_SQL),
     "validate_interactions": (quality.validate_interactions, quality.VALIDATE_INTERACTIONS_SQL),
     "latest_interactions": (quality.latest_interactions, quality.LATEST_INTERACTIONS_SQL),
     "conflicting_ratings": (quality.conflicting_ratings, quality.CONFLICTING_RATINGS_SQL),
