@@ -74,7 +74,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         _count(body, CAPITALS).alias("n_capitals"),
         F.size(F.array_distinct("_words")).cast("long").alias("n_distinct"),
     )
-    return table.withColumn("_measured", measured).drop("_words", "_lines", "_windows", "_placed")
+    # as the output of a generator the struct is made once, also where a filter on it follows
+    return table.withColumn("_measured", F.explode(F.array(measured))).drop("_words", "_lines", "_windows", "_placed")
 
 
 def base_failed(m: Column) -> Column:
