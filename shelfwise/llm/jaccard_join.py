@@ -6,8 +6,8 @@ frequent somewhere come last. The join runs as follows:
 
 1. Equal sets become one unit, and units with one prefix and one size become
    one group. Only groups enter the index of prefix shingles.
-2. In each list of the index, and in each group, all units are compared with the
-   list's first group only. These pairs are expanded to units and verified.
+2. Each list of the index, and each group, has a head, its smallest document. A
+   unit is verified against one head, the smallest that it may be similar to.
 3. Lists whose units are then connected are done. In the others the pairs of
    units in different components are filtered by size and by a bitmap that
    bounds the difference of two sets, and verified.
@@ -101,20 +101,41 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
 
 
+def marked_ids(ids: DataFrame, documents: int) -> bytes:
+    """A bitmap of the last bits of ids, about 8 bits for each document and 64 MB at most.
+
+    It spares most documents without a pair the way through a shuffle. A full
+    bitmap lets more of them through, and the join drops them.
+    """
+    bits = 1 << min(29, max(15, (8 * documents).bit_length()))
+    place = F.col("id").bitwiseAND(F.lit(bits - 1))
+    cells = ids.select((place / F.lit(32768)).cast("bigint").alias("cell"), place.alias("place"))
+    cells = cells.groupBy("cell").agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bitmap"))
+    marks = bytearray(bits // 8)
+    for row in cells.collect():
+        marks[row.cell * 4096 : (row.cell + 1) * 4096] = row.bitmap
+    return bytes(marks)
+
+
 def verify(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose sets are similar, with the sets made anew from their texts."""
 
+    pairs = keep(pairs, "jaccard_pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    shared = docs.sparkSession.sparkContext.broadcast(marked_ids(wanted, docs.count()))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
+            at = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64) & (8 * len(bits) - 1)
+            batch = batch.filter(pa.array(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1))
             own = [shingles(w, width).view(np.int64) for w in word_hashes(t.as_py() for t in batch.column(1))]
             if own:
                 ends = np.cumsum([0, *map(len, own)])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(own), pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "own"])
 
-    pairs = keep(pairs, "jaccard_pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").filter("doc_id is not null")
     found = keep(texts.mapInArrow(sets, "id bigint, own array<bigint>"), "jaccard_sets")
     left, right = (found.select(F.col("id").alias(x), F.col("own").alias(f"own_{x}")) for x in "ab")
     both = F.size(F.array_intersect("own_a", "own_b"))
@@ -140,20 +161,23 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     units = keep(units.join(groups, "alike").select("group", F.col("doc_id").alias("unit"), "same", "n", "prefix", *BITS), "jaccard_units")
     sized = units.select("unit", "group", "n", *BITS)
 
-    index = units.filter("unit = group").select("group", F.explode("prefix").alias("shingle")).distinct()
+    index = units.filter("unit = group").select("group", F.explode("prefix").alias("shingle"))
     heads = index.groupBy("shingle").agg(F.min("group").alias("head"), F.count("*").alias("_k")).filter("_k > 1")
-    stars = index.join(heads, "shingle").filter("group != head").select("head", "group").distinct()
-    stars = stars.unionByName(units.filter("unit != group").select(F.col("group").alias("head"), "group").distinct())
-    pairs = sized.alias("y").join(stars, "group").join(sized.alias("x"), F.col("head") == F.col("x.unit"))
-    pairs = pairs.filter((F.col("x.unit") != F.col("y.unit")) & _possible("x", "y", percent))
-    near = keep(verify(docs, pairs.select(F.col("x.unit").alias("a"), F.col("y.unit").alias("b")).distinct(), width, percent), "jaccard_links")
+    lists = keep(index.join(heads, "shingle").select("shingle", "group", "head"), "jaccard_lists")
+    # a group of several units is a list, too
+    several = units.filter("unit != group").select(F.col("group").alias("shingle"), "group", F.col("group").alias("head")).distinct()
+    lists = lists.unionByName(several)
+    pairs = sized.alias("y").join(lists.select("head", "group").distinct(), "group").join(sized.alias("x"), F.col("head") == F.col("x.unit"))
+    pairs = pairs.filter((F.col("x.unit") < F.col("y.unit")) & _possible("x", "y", percent))
+    pairs = pairs.groupBy(F.col("y.unit").alias("b")).agg(F.min("x.unit").alias("a")).select("a", "b")
+    near = keep(verify(docs, pairs, width, percent), "jaccard_links")
 
     parts = connect(near)
     sized = sized.join(parts, sized.unit == parts.node, "left").withColumn("part", F.coalesce("component", "unit")).drop("node", "component")
     sized = keep(sized, "jaccard_parts")
     by_group = sized.groupBy("group").agg(F.min("part").alias("_low"), F.max("part").alias("_high"))
-    mixed = index.join(by_group, "group").groupBy("shingle").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
-    rest = index.join(mixed.filter("_low != _high"), "shingle").select("shingle", "group").join(sized, "group")
+    mixed = lists.join(by_group, "group").groupBy("shingle").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    rest = lists.join(mixed.filter("_low != _high"), "shingle").select("shingle", "group").join(sized, "group")
     rest = keep(rest, "jaccard_rest")
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.unit") < F.col("y.unit")) & (F.col("x.part") != F.col("y.part"))
     pairs = rest.alias("x").join(rest.alias("y"), apart & _possible("x", "y", percent))
