@@ -17,6 +17,7 @@ import hashlib
 import heapq
 import itertools
 import os
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import read
+from shelfwise.llm.words import remembered
 from shelfwise.udfs import ship_by_value
 
 ship_by_value(__name__)
@@ -180,7 +182,8 @@ def _shared(spark: SparkSession, rank_file: str | Path) -> Broadcast:
 
 def _opened(coder: Broadcast) -> ByteBpe:
     tokens, shift, slots = coder.value
-    return ByteBpe(tokens, PerfectHash(shift, slots))
+    name = f"byte encoder {zlib.crc32(b' '.join(tokens))}"
+    return remembered(name, lambda: ByteBpe(tokens, PerfectHash(shift, slots)))
 
 
 def digest_token_ids(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

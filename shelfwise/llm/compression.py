@@ -79,7 +79,7 @@ def fit(texts: list[str], good: np.ndarray) -> CompressionModel:
         except zstandard.ZstdError:  # too few samples to choose from: take them all
             return b"".join(blocks)[-DICTIONARY_BYTES:]
 
-    half = np.arange(len(texts)) % 2 == 0
+    half = np.where(good == 1, np.cumsum(good == 1), np.cumsum(good != 1)) % 2 == 1  # of each class
     model = CompressionModel(
         *[dictionary([t for t, h, y in zip(texts, half, good) if h and y == want]) for want in (1, 0)], np.zeros(3)
     )

@@ -36,7 +36,14 @@ ship_by_value(__name__)
 #: A shingle is frequent if one in so many documents has it.
 FREQUENT = 500
 BITS = ("bits0", "bits1", "bits2", "bits3")
-MEASURED = "doc_id bigint, n bigint, same string, alike bigint, prefix array<bigint>, " + ", ".join(f"{b} bigint" for b in BITS)
+#: A set with more shingles also gets a wide bitmap, of so many 64-bit words.
+LARGE, WIDE = 1_000, 64
+MEASURED = "doc_id bigint, n bigint, same string, alike bigint, prefix array<bigint>, wide array<bigint>, " + ", ".join(f"{b} bigint" for b in BITS)
+
+
+def as_lists(parts: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts), pa.int64()))
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -82,14 +89,14 @@ def measure(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 last = own[late][np.argsort(order[place[late]])]
                 prefix = np.concatenate([own[~late][:length], last])[:length]
                 bitmap = np.packbits(np.bincount(own >> np.uint64(56), minlength=256).astype(np.uint8) & 1).view(np.int64)
+                wide = own[: n if n > LARGE else 0] >> np.uint64(52)
+                wide = np.packbits(np.bincount(wide, minlength=64 * WIDE).astype(np.uint8) & 1).view(np.int64)[: WIDE * (n > LARGE)]
                 alike = xxhash.xxh3_64_intdigest(np.append(prefix, np.uint64(n)).tobytes())
-                out.append((n, xxhash.xxh3_128_hexdigest(own.tobytes()), np.uint64(alike).astype(np.int64), prefix.view(np.int64), *bitmap))
+                out.append((n, xxhash.xxh3_128_hexdigest(own.tobytes()), np.uint64(alike).astype(np.int64), prefix.view(np.int64), wide, *bitmap))
             if out:
-                n, same, alike, prefix, *bits = zip(*out)
-                ends = np.cumsum([0, *map(len, prefix)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefix), pa.int64()))
-                columns = [pa.array(n, pa.int64()), pa.array(same), pa.array(alike, pa.int64()), lists, *(pa.array(b, pa.int64()) for b in bits)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n", "same", "alike", "prefix", *BITS])
+                n, same, alike, prefix, wide, *bits = zip(*out)
+                columns = [pa.array(n, pa.int64()), pa.array(same), pa.array(alike, pa.int64()), as_lists(prefix), as_lists(wide), *(pa.array(b, pa.int64()) for b in bits)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n", "same", "alike", "prefix", "wide", *BITS])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(rows, MEASURED)
 
@@ -101,6 +108,18 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
 
 
+def filter_large(pairs: DataFrame, units: DataFrame, percent: int) -> DataFrame:
+    """Drop the pairs (a, b) of large sets whose wide bitmaps differ too much."""
+    large = units.filter(F.size("wide") > 0).dropDuplicates(["unit"])
+    for x in "ab":
+        side = large.select(F.col("unit").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}"))
+        pairs = pairs.join(side, x, "left")
+    differ = F.zip_with("wide_a", "wide_b", lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+    apart = F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+    possible = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.filter(F.coalesce(possible, F.lit(True))).select("a", "b")
+
+
 def marked_ids(ids: DataFrame, documents: int) -> bytes:
     """A bitmap of the last bits of ids, about 8 bits for each document and 64 MB at most.
 
@@ -131,9 +150,7 @@ def verify(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
             batch = batch.filter(pa.array(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1))
             own = [shingles(w, width).view(np.int64) for w in word_hashes(t.as_py() for t in batch.column(1))]
             if own:
-                ends = np.cumsum([0, *map(len, own)])
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(own), pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "own"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), as_lists(own)], names=["id", "own"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").filter("doc_id is not null")
     found = keep(texts.mapInArrow(sets, "id bigint, own array<bigint>"), "jaccard_sets")
@@ -158,7 +175,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     first = usable.groupBy("same").agg(F.min("doc_id").alias("doc_id"))
     units = usable.join(first, ["same", "doc_id"]).dropDuplicates(["same"])
     groups = usable.groupBy("alike").agg(F.min("doc_id").alias("group"))
-    units = keep(units.join(groups, "alike").select("group", F.col("doc_id").alias("unit"), "same", "n", "prefix", *BITS), "jaccard_units")
+    units = keep(units.join(groups, "alike").select("group", F.col("doc_id").alias("unit"), "same", "n", "prefix", "wide", *BITS), "jaccard_units")
     sized = units.select("unit", "group", "n", *BITS)
 
     index = units.filter("unit = group").select("group", F.explode("prefix").alias("shingle"))
@@ -169,7 +186,8 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     lists = lists.unionByName(several)
     pairs = sized.alias("y").join(lists.select("head", "group").distinct(), "group").join(sized.alias("x"), F.col("head") == F.col("x.unit"))
     pairs = pairs.filter((F.col("x.unit") < F.col("y.unit")) & _possible("x", "y", percent))
-    pairs = pairs.groupBy(F.col("y.unit").alias("b")).agg(F.min("x.unit").alias("a")).select("a", "b")
+    pairs = filter_large(pairs.select(F.col("x.unit").alias("a"), F.col("y.unit").alias("b")).distinct(), units, percent)
+    pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     near = keep(verify(docs, pairs, width, percent), "jaccard_links")
 
     parts = connect(near)
@@ -181,7 +199,8 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     rest = keep(rest, "jaccard_rest")
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.unit") < F.col("y.unit")) & (F.col("x.part") != F.col("y.part"))
     pairs = rest.alias("x").join(rest.alias("y"), apart & _possible("x", "y", percent))
-    far = verify(docs, pairs.select(F.col("x.unit").alias("a"), F.col("y.unit").alias("b")).distinct(), width, percent)
+    pairs = pairs.select(F.col("x.unit").alias("a"), F.col("y.unit").alias("b")).distinct()
+    far = verify(docs, filter_large(pairs, units, percent), width, percent)
 
     parts = connect(near.unionByName(far))
     named = first.join(parts, first.doc_id == parts.node, "left").select("same", F.coalesce("component", "doc_id").alias("component_id"))

@@ -135,8 +135,8 @@ def fit_votes(cast: DataFrame, column: str = "votes") -> VoteModel:
     for _ in range(EM_STEPS):
         weighed = patterns.withColumn("good", F.col("n") * model.posterior(F.col(column)))
         good, bad = F.col("good"), F.col("n") - F.col("good")
-        shares = [F.sum(F.when(v == 1, good)) / F.sum(F.when(v != 0, good)) for v in votes_of]
-        shares += [F.sum(F.when(v == -1, bad)) / F.sum(F.when(v != 0, bad)) for v in votes_of]
+        shares = [F.sum(F.when(v == 1, good).otherwise(0.0)) / F.sum(F.when(v != 0, good)) for v in votes_of]
+        shares += [F.sum(F.when(v == -1, bad).otherwise(0.0)) / F.sum(F.when(v != 0, bad)) for v in votes_of]
         share, *right = weighed.agg(F.sum(good) / F.sum("n"), *shares).head()
         if share is None:
             break

@@ -29,6 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import read
+from shelfwise.llm.words import remembered
 from shelfwise.session import run_folder
 from shelfwise.udfs import ship_by_value
 
@@ -177,7 +178,9 @@ def write_codes(docs: DataFrame, tokenizer_json: str, path: str) -> None:
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        name = f"word encoder {zlib.crc32(tokenizer_json.encode())}"
+        encoder = remembered(name, lambda: WordEncoder(tokenizer_json))
+        part, number = TaskContext.get().partitionId(), 0
         end = np.array([END_ID], "<u4").tobytes()
         doc_ids, ids, held = [], [], 0
 

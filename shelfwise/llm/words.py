@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import sys
+import types
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -20,6 +22,18 @@ _BYTES[[9, 10, 11, 12, 13, 32]] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def remembered(name: str, make: Callable[[], object]) -> object:
+    """An object that a worker process keeps from one task to the next.
+
+    Task code is unpickled anew for each task, and its globals with it, so the
+    object lies in a module of its own. Each name should hold a bounded object.
+    """
+    memory = vars(sys.modules.setdefault("_shelfwise_memory", types.ModuleType("_shelfwise_memory")))
+    if name not in memory:
+        memory[name] = make()
+    return memory[name]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
