@@ -21,7 +21,8 @@ from shelfwise.sources.tables import read_interactions, read_model_runs, read_sh
 from shelfwise.streaming import ingest, state
 from shelfwise.streaming.events import applied_events, merge_events, start_state
 
-FEED_GLOB = "shelf_events.parquet"
+# A pattern, since the stream reader takes a plain path for a folder.
+FEED_GLOB = "shelf_events[.]parquet"
 SNAPSHOT_CUT = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
 
 
@@ -80,7 +81,7 @@ def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival: events and how many arrived late or ahead of time."""
     ev = read_shelf_events(spark, data_dir).dropDuplicates(["event_id"])
     delay = (F.unix_micros("logged_at") - F.unix_micros("event_time")) / F.lit(1e6)
-    return ev.withColumn("_d", delay).groupBy(F.to_date("logged_at").alias("day")).agg(
+    return ev.withColumn("_d", delay).groupBy(ingest.utc_day("logged_at").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("_d") > 3600, 1)).alias("late_1h"),
         F.count(F.when(F.col("_d") > 86400, 1)).alias("late_1d"),
@@ -92,7 +93,8 @@ def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_shelf_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, readers and books per event-time hour and action, late rows in their own hour."""
     ev = valid_events(spark, data_dir, "hourly_shelf_activity")
-    return ev.groupBy(F.date_trunc("hour", "event_time").alias("hour"), "action").agg(
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    return ev.groupBy(hour.alias("hour"), "action").agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("user_id").alias("readers"),
         F.countDistinct("book_id").alias("books"),

@@ -20,9 +20,7 @@ is cut into batches or files.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,26 +42,21 @@ CLEAN_TABLE_SCHEMA = T.StructType(SHELF_EVENTS_SCHEMA.fields + _PARTS)
 QUARANTINE_TABLE_SCHEMA = T.StructType(QUARANTINE_SCHEMA.fields + _PARTS)
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
+def _found(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob pattern matches anything, in whichever file system it belongs to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return bool(found)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def utc_day(moment: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
 
 
 def read_events_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """An ingest output table (possibly still empty) with its partition columns."""
-    if not _exists(spark, path):
+    if not _found(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
@@ -81,7 +74,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_pa
     valid events, to keep tables derived from the feed current.
     """
     judged = judge_events(batch.dropDuplicates(["event_id"])).withColumn(
-        "day", F.to_date("logged_at")).persist()
+        "day", utc_day("logged_at")).persist()
     days = [r["day"] for r in judged.select("day").distinct().collect()]
     if not days:
         judged.unpersist()
@@ -103,10 +96,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_pa
 
 def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SHELF_EVENTS_SCHEMA).option("pathGlobFilter", file_glob)
+    """The feed's files as a stream. A match of ``file_glob`` is a file or a folder of files."""
+    source = f"{source_dir.rstrip('/')}/{file_glob}"
+    if not _found(spark, source):
+        raise FileNotFoundError(f"no change feed at {source}")
+    reader = spark.readStream.schema(SHELF_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
