@@ -19,8 +19,8 @@ matrix product and the design goal is to never materialise a pair as a row:
   and emits the ranked list as an Arrow list of structs. Book data moves once
   per reader block, a 1/block_size fraction of the scoring work.
 * With one shard (a catalogue up to the shard budget) the output is final;
-  with several, the per-shard lists are merged with a window over k x shards
-  candidates per reader.
+  with several, the k x shards candidates of each reader are merged in one
+  aggregate, so scoring runs once.
 
 Ranking is by score descending, then book_id ascending. Excluded (reader,
 book) pairs, such as books a reader has already seen, are routed to the shard
@@ -333,26 +333,16 @@ def top_k(
 
 
 def merge_lists(lists: DataFrame, group_cols: list[str], k: int) -> DataFrame:
-    """Merges several ranked lists per reader into one top-k list."""
-    keys = [*group_cols, "user_id"]
-    scanned = lists.groupBy(*keys).agg(F.sum("scanned").alias("scanned"))
-    flat = lists.select(*keys, F.explode("recommendations").alias("r")).select(
-        *keys, F.col("r.book_id").alias("book_id"), F.col("r.score").alias("score")
-    )
-    merged = top_rows(flat, keys, k)
-    packed = merged.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "book_id", "score"))).alias("_r")
-    ).select(*keys, F.transform("_r", lambda x: F.struct(x["book_id"].alias("book_id"),
-                                                         x["score"].alias("score"))).alias("recommendations"))
-    return packed.join(scanned, keys)
-
+    """Merges several ranked lists per reader into one top-k list; empty lists stay as empty lists.
 
-def top_rows(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """Keeps the k best (score desc, book_id asc) rows per key, numbered from 1 as ``rank``."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("book_id").asc())
-    return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    A reader has one list of k books at most for each shard.
+    """
+    joined = lists.groupBy(*group_cols, "user_id").agg(
+        F.flatten(F.collect_list("recommendations")).alias("_r"), F.sum("scanned").alias("scanned"))
+    keyed = F.transform("_r", lambda x: F.struct((-x["score"]).alias("s"), x["book_id"].alias("b")))
+    best = F.transform(F.slice(F.sort_array(keyed), 1, k),
+                       lambda x: F.struct(x["b"].alias("book_id"), (-x["s"]).alias("score")))
+    return joined.select(*group_cols, "user_id", best.alias("recommendations"), "scanned")
 
 
 def explode_ranked(lists: DataFrame, keys: list[str]) -> DataFrame:

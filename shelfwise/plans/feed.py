@@ -184,10 +184,11 @@ def refresh_recommendations(spark: SparkSession, data_dir: str, model_id: int =
     touched = ev.select("user_id").distinct()
     readers, books, _ = load_version(spark, data_dir, model_id)
     saved = readers.join(touched, "user_id", "left_semi").withColumn("folded", F.lit(False))
+    saved = saved.withColumn("features", F.transform("features", lambda x: x.cast("double")))
     folded = folded_vectors(spark, data_dir, merged, model_id).join(touched, "user_id", "left_semi").select(
-        "user_id", F.transform("features", lambda x: x.cast("float")).alias("features"),
-        F.lit(True).alias("folded"))
-    vecs = saved.unionByName(folded)
+        "user_id", "features", F.lit(True).alias("folded"))
+    saved.unionByName(folded).write.mode("overwrite").parquet(f"{out}/vectors")
+    vecs = spark.read.parquet(f"{out}/vectors")
     seen = merged.join(touched, "user_id", "left_semi").select("user_id", "book_id")
     lists = exact_lists(vecs.select("user_id", "features"), books, model_id, k, exclude=seen)
     ranked = topk.explode_ranked(lists, ["user_id"]).join(vecs.select("user_id", "folded"), "user_id")

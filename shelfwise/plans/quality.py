@@ -34,16 +34,14 @@ def load_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every shelf-log row with its quarantine reason (null when valid).
 
-    Writes valid rows to ``<out>/valid`` and quarantined rows to
-    ``<out>/quarantine`` in one pass over the log, then returns both read back.
+    Writes valid rows to ``<out>/valid`` and the others to ``<out>/quarantine``,
+    then returns both read back.
     """
     out_dir = out_dir or run_folder(spark, "validate_interactions")
     judged = quality.validate_interactions(read_interactions(spark, data_dir))
-    tagged = judged.withColumn("_valid", F.col("reason").isNull())
-    tagged.write.mode("overwrite").partitionBy("_valid").parquet(f"{out_dir}/judged")
-    back = spark.read.parquet(f"{out_dir}/judged")
-    cols = ["user_id", "book_id", "is_read", "rating", "is_reviewed", "updated_at", "reason"]
-    return back.select(*cols)
+    judged.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{out_dir}/valid")
+    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.schema(judged.schema).parquet(f"{out_dir}/valid", f"{out_dir}/quarantine")
 
 
 def latest_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,12 +66,23 @@ MODEL_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+LIST_REFRESHES_SCHEMA = T.StructType(
+    [
+        T.StructField("refresh_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("covers_until", T.TimestampType()),
+        T.StructField("published_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "interactions": INTERACTIONS_SCHEMA,
     "shelf_events": SHELF_EVENTS_SCHEMA,
     "reader_factors": READER_FACTORS_SCHEMA,
     "book_factors": BOOK_FACTORS_SCHEMA,
     "model_runs": MODEL_RUNS_SCHEMA,
+    "list_refreshes": LIST_REFRESHES_SCHEMA,
 }
 
 
@@ -105,3 +116,7 @@ def read_book_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_runs")
+
+
+def read_list_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "list_refreshes")
