@@ -13,11 +13,12 @@ matrix product and the design goal is to never materialise a pair as a row:
   A hot cell probed by a third of all readers is simply split into more
   blocks: block counts come from per-group row counts, never from the data of
   one key.
-* Each (reader block, shard) meets its cell blocks in one Arrow co-group
-  (``cogroup().applyInArrow``): NumPy scores the block in chunks with one
-  BLAS call per chunk, keeps the k best per reader with an exact tie rule,
-  and emits the ranked list as an Arrow list of structs. Book data moves once
-  per reader block, a 1/block_size fraction of the scoring work.
+* A catalogue within the budget of one shard is broadcast, and only readers are
+  shuffled. In a larger one each (reader block, shard) meets its cell blocks in
+  one Arrow co-group (``cogroup().applyInArrow``). NumPy scores the block in chunks with one
+  BLAS call per chunk (approximate: per chunk and probed cell), keeps the k best per reader with an exact tie rule,
+  and emits the ranked list as an Arrow list of structs. In a co-group book
+  data moves once per reader block, a 1/block_size fraction of the scoring work.
 * With one shard (a catalogue up to the shard budget) the output is final;
   with several, the k x shards candidates of each reader are merged in one
   aggregate, so scoring runs once.
@@ -54,22 +55,19 @@ DEFAULT_SHARD_BYTES = 64 << 20
 SCORE_BUDGET_BYTES = 64 << 20
 
 
-def rank_block(
-    scores: np.ndarray, k: int, valid: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def rank_block(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Top-k columns of each row of ``scores``; columns must be in book_id order.
 
     Returns (row, col, value) triples ordered by row, then score descending,
-    then column ascending. Rows with fewer than k valid columns return all of
-    them. Every column tied with the k-th score is considered, and the
+    then column ascending. Columns without a finite score are left out, so
+    a row may return fewer than k. Every column tied with the k-th score is considered, and the
     smallest columns among the ties win, so the cut is exact.
     """
     n_rows, n_cols = scores.shape
     if n_rows == 0 or n_cols == 0 or k <= 0:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0)
-    s = scores if valid is None else np.where(valid, scores, -np.inf)
-    s = np.where(np.isnan(s), -np.inf, s)
+    s = np.where(np.isnan(scores), -np.inf, scores)
     kk = min(k, n_cols)
     if kk < n_cols:
         part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
@@ -163,24 +161,24 @@ def _score_group(key, readers: pa.Table, blocks: pa.Table, k: int, group_cols: l
     if probes is not None:
         allowed_cells = np.zeros((n_q, n_cells), dtype=bool)
         allowed_cells[probes[0], probes[1]] = True
+        cells = [(cell, np.flatnonzero(book_cells == cell)) for cell in np.unique(book_cells)]
     for start in range(0, n_q, chunk):
         stop = min(n_q, start + chunk)
         if n_b == 0:
             continue
-        s = q[start:stop] @ book_vecs.T
-        valid = None
-        if allowed_cells is not None:
-            valid = allowed_cells[start:stop][:, book_cells]
-            scanned[start:stop] = valid.sum(axis=1)
-        else:
+        if allowed_cells is None:
+            s = q[start:stop] @ book_vecs.T
             scanned[start:stop] = n_b
+        else:  # one product per cell, over the readers that probe it
+            s = np.full((stop - start, n_b), -np.inf)
+            for cell, members in cells:
+                probing = np.flatnonzero(allowed_cells[start:stop, cell])
+                s[np.ix_(probing, members)] = q[start + probing] @ book_vecs[members].T
+                scanned[start + probing] += len(members)
         if ex_rows is not None:
             sel = (ex_rows >= start) & (ex_rows < stop)
-            if sel.any():
-                if valid is None:
-                    valid = np.ones(s.shape, dtype=bool)
-                valid[ex_rows[sel] - start, ex_cols[sel]] = False
-        rows, cols, vals = rank_block(s, k, valid)
+            s[ex_rows[sel] - start, ex_cols[sel]] = -np.inf
+        rows, cols, vals = rank_block(s, k)
         out_counts[start:stop] = np.bincount(rows, minlength=stop - start)
         out_ids.append(book_ids[cols])
         out_scores.append(vals)
@@ -301,6 +299,29 @@ def top_k(
     else:
         left = left.withColumn("book_id", F.lit(None).cast("bigint"))
 
+    keys = [*group_cols, "_rkey", "_shard"]
+    out_schema = T.StructType(
+        [T.StructField(c, T.LongType()) for c in group_cols]
+        + [T.StructField("user_id", T.LongType()), T.StructField("recommendations", REC_TYPE),
+           T.StructField("scanned", T.LongType())]
+    )
+    cells_total = int(n_cells or 1)
+    gcols = list(group_cols)
+
+    if sum(n * (dim + 1) * 8 for n, dim in book_sizes.values()) <= shard_bytes:
+        # A catalogue within the budget of one shard goes to every executor once.
+        catalogue = spark.sparkContext.broadcast(blocks.toArrow())
+
+        def score_all(key, left_tbl):
+            near = catalogue.value
+            for name, value in zip(gcols, key):
+                near = near.filter(pc.equal(near[name], value))
+            if approximate:
+                near = near.filter(pc.is_in(near["cell"], pc.list_flatten(left_tbl["probes"]).unique()))
+            return _score_group(key, left_tbl, near, k, gcols, cells_total)
+
+        return left.groupBy(*keys).applyInArrow(score_all, out_schema)
+
     if approximate:
         need = rd.select(*group_cols, "_rkey", "_shard", F.explode("probes").alias("cell")).where(
             F.pmod(F.col("cell"), F.col("_shards")) == F.col("_shard")
@@ -310,18 +331,9 @@ def top_k(
         need = rd.select(*group_cols, "_rkey", "_shard").distinct()
         right = need.join(blocks, [*group_cols, "_shard"])
     right = right.select(*group_cols, "_rkey", "_shard", "cell", "ids", "vecs")
-
-    keys = [*group_cols, "_rkey", "_shard"]
     # Both sides derive from the reader table; fresh column ids keep the co-group keys unambiguous.
     left = left.toDF(*left.columns)
     right = right.toDF(*right.columns)
-    out_schema = T.StructType(
-        [T.StructField(c, T.LongType()) for c in group_cols]
-        + [T.StructField("user_id", T.LongType()), T.StructField("recommendations", REC_TYPE),
-           T.StructField("scanned", T.LongType())]
-    )
-    cells_total = int(n_cells or 1)
-    gcols = list(group_cols)
 
     def score(key, left_tbl, right_tbl):
         return _score_group(key, left_tbl, right_tbl, k, gcols, cells_total)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,24 @@ from shelfwise.streaming.events import applied_events, merge_events, start_state
 
 # A pattern, since the stream reader takes a plain path for a folder.
 FEED_GLOB = "shelf_events[.]parquet"
+# Session setting: a lasting folder in which all jobs share one ingest of each feed.
+FEED_STATE_CONF = "spark.shelfwise.feed.dir"
 SNAPSHOT_CUT = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
 
 
 def _ingested(spark: SparkSession, data_dir: str, job: str, with_tables: bool = False) -> str:
-    """Runs the ingest stream over the folder's feed into a new run folder; returns the folder."""
-    out = run_folder(spark, job)
+    """Ingests what is new in the folder's feed; returns the folder of the ingested tables.
+
+    With the setting ``spark.shelfwise.feed.dir`` the tables last: a job goes on
+    after the last finished batch, whichever job wrote it. Jobs that share them
+    take turns. Without it each call ingests the whole feed into a new folder.
+    """
+    lasting = spark.conf.get(FEED_STATE_CONF, None)
+    if lasting:
+        feed = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()
+        out = f"{lasting.rstrip('/')}/{feed}/{'live' if with_tables else 'events'}"
+    else:
+        out = run_folder(spark, job)
     if with_tables:
         snapshot = read_interactions(spark, data_dir)
         state.write_base(spark, snapshot, out)

@@ -84,10 +84,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_pa
     fresh = judged.join(seen, ["event_id", "day"], "left_anti")
     valid = fresh.where(F.col("reason").isNull()).withColumn("action", F.col("action_norm")).select(
         *CLEAN_COLUMNS, "day").persist()
-    valid.write.mode("overwrite").partitionBy("day").parquet(f"{clean_path}/batch={batch_id}")
+    # few files a day, and several tasks for a day with many events
+    valid.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(f"{clean_path}/batch={batch_id}")
     bad = fresh.where(F.col("reason").isNotNull()).select(
         "event_id", "user_id", "reason", F.col("action").alias("raw_action"), "logged_at", "day")
-    bad.write.mode("overwrite").partitionBy("day").parquet(f"{quarantine_path}/batch={batch_id}")
+    bad.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(f"{quarantine_path}/batch={batch_id}")
     if on_batch is not None:
         on_batch(batch_id, valid.drop("day"))
     valid.unpersist()

@@ -21,6 +21,28 @@ def test_a_feed_of_many_files_gives_the_same_events(spark, sf0001, tmp_path):
         assert want and _rows(job(spark, str(tmp_path))) == want
 
 
+def test_jobs_share_a_lasting_ingest_and_read_only_what_is_new(spark, sf0001, tmp_path):
+    events = read_shelf_events(spark, sf0001)
+    source, early = f"{tmp_path}/shelf_events.parquet", events.event_id % 3 == 0
+    read_interactions(spark, sf0001).write.parquet(f"{tmp_path}/interactions.parquet")
+    want = [_rows(job(spark, sf0001)) for job in (feed.ingest_shelf_events, feed.upsert_interactions)]
+    spark.conf.set(feed.FEED_STATE_CONF, f"{tmp_path}/state")
+
+    def batches():
+        return {p.name for p in tmp_path.glob("state/*/events/clean/batch=*")}
+
+    try:
+        events.where(early).write.parquet(source)
+        assert 0 < feed.ingest_shelf_events(spark, str(tmp_path)).count() < len(want[0])
+        assert batches() == {"batch=0"}
+        events.where(~early).write.mode("append").parquet(source)
+        assert _rows(feed.upsert_interactions(spark, str(tmp_path))) == want[1]
+        assert _rows(feed.ingest_shelf_events(spark, str(tmp_path))) == want[0]
+        assert batches() == {"batch=0", "batch=1"}
+    finally:
+        spark.conf.unset(feed.FEED_STATE_CONF)
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         feed.ingest_shelf_events(spark, str(tmp_path))
