@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from math import log
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from shelfwise.llm.tables import keep, read
 
 #: Groups of characters whose shares tell domains apart: symbols, capitals, sentence marks and letters of some languages.
 GROUPS = ("#*$%&|<>", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ".!?,", "äöüßÄÖÜ", "éèêçàÉÈÊÇÀ", "ñíóáúÑÍÓÁÚ", "wkyWKY", "0123456789")
+#: Common characters of no group. Without them little of a text is left to count in.
+UNGROUPED = "".join(c for c in ascii_lowercase + " \n" if c not in "".join(GROUPS))
 #: Shares at which a profile's next step begins.
 STEPS = (0.0, 0.002, 0.01, 0.03, 0.1, 0.3)
 GRADIENT_STEPS = 15
@@ -34,9 +37,10 @@ RIDGE = 1e-3
 def profile(text: Column) -> Column:
     """The step of each character group's share in the text; zeros for an empty text."""
     length = F.greatest(F.length(text), F.lit(1))
+    rest = F.translate(text, UNGROUPED, "")
 
     def step(group: str) -> Column:
-        share = (F.length(text) - F.length(F.translate(text, group, ""))) / length
+        share = (F.length(rest) - F.length(F.translate(rest, group, ""))) / length
         return sum(((share > bound).cast("int") for bound in STEPS[1:]), (share > STEPS[0]).cast("int"))
 
     return F.array(*[step(group) for group in GROUPS])
