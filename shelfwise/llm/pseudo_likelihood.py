@@ -5,16 +5,17 @@ the sum of the logarithms of these probabilities scores the text. The network
 sees ``WINDOW`` words on either side. Words are hashed into ``WORDS`` columns,
 which are dealt to ``CLASSES`` classes of about equal frequency: the network
 predicts the class, and the counts of the whole corpus say how likely the word is
-within its class.
+within its class. They are kept for every word, not for columns, so a rare word
+doesn't pass for a common one in its column. Tasks hold the counts of common
+words; those of all others stay in a table and are joined.
 
-One pass over all texts counts the words and hides one in ``MASKED`` to learn
-from. Each training round starts every task from the same weights and averages
+One pass over all texts hides one word in ``MASKED`` to learn from. Each training round starts every task from the same weights and averages
 what the tasks have learned on their parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,10 @@ WIDTH = 16
 HIDDEN = 32
 MASKED = 32
 ROUNDS = 3
+#: A word is common if it makes up at least one in so many words of the corpus.
+COMMON = 1 << 18
+#: All unseen words of a column together count as so many occurrences.
+UNSEEN = 0.5
 #: Weight tables that one task averages at a time.
 FAN_IN = 8
 SHAPES = ((WORDS + 1, WIDTH), (2 * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
@@ -119,31 +124,57 @@ class Network:
         return out
 
 
-def columns_of(texts: Iterator[str | None]) -> list[np.ndarray]:
-    return [(w >> np.uint64(64 - WORD_BITS)).astype(np.int32) for w in word_hashes(texts)]
+@dataclass
+class Model:
+    """A network with what is known of the words that it was fitted on."""
+
+    network: Network
+    #: The class of each column, and the occurrences in each class.
+    classes: np.ndarray
+    class_counts: np.ndarray
+    #: The common words in order, and their occurrences.
+    common: np.ndarray
+    common_counts: np.ndarray
+    #: All other words (``word``, ``n``).
+    others: DataFrame
+
+
+def columns_of(words: Iterable[np.ndarray]) -> list[np.ndarray]:
+    return [(w >> np.uint64(64 - WORD_BITS)).astype(np.int32) for w in words]
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """The hash of each word (``word``) and its occurrences (``n``)."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.empty(0, np.uint64), *word_hashes(t.as_py() for t in batch.column(0))]
+            names, counts = np.unique(np.concatenate(words), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts, pa.int64())], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(rows, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def gather(docs: DataFrame) -> DataFrame:
-    """Word counts and hidden words with their surroundings, one row per batch of texts."""
+    """Hidden words with their surroundings, one row per batch of texts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, places = padded(columns_of(t.as_py() for t in batch.column(0)))
-            counts = np.bincount(row[places], minlength=WORDS)
+            row, places = padded(columns_of(word_hashes(t.as_py() for t in batch.column(0))))
             places = places[len(places) % MASKED // 2 :: MASKED]
             around = [row[places + i] for i in (*range(-WINDOW, 0), *range(1, WINDOW + 1), 0)]
             examples = np.stack(around, axis=1).astype("<u2").tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([counts.tolist()], pa.list_(pa.int64())), pa.array([examples])], names=["counts", "examples"])
+            yield pa.RecordBatch.from_arrays([pa.array([examples])], names=["examples"])
 
-    return docs.select("text").mapInArrow(rows, "counts array<bigint>, examples binary")
+    return docs.select("text").mapInArrow(rows, "examples binary")
 
 
 def deal_classes(counts: np.ndarray) -> np.ndarray:
     """A class for each column, so that classes have about equal counts and frequent words share theirs with few."""
     order = np.argsort(-counts, kind="stable")
-    middle = np.cumsum(counts[order] + 1.0) - (counts[order] + 1.0) / 2
+    middle = np.cumsum(counts[order] + UNSEEN) - (counts[order] + UNSEEN) / 2
     classes = np.empty(WORDS, np.int64)
-    classes[order] = (middle * CLASSES / (counts + 1.0).sum()).astype(np.int64)
+    classes[order] = (middle * CLASSES / (counts + UNSEEN).sum()).astype(np.int64)
     return classes
 
 
@@ -168,16 +199,21 @@ def average(parts: DataFrame) -> Network | None:
     return Network.unpack(bytes(row.weights)) if row else None
 
 
-def fit(docs: DataFrame) -> tuple[Network, np.ndarray, np.ndarray]:
-    """The network, the class of each column and the logarithm of its share of its class."""
-    gathered = keep(gather(docs), "masked_words")
+def fit(docs: DataFrame) -> Model:
+    """Count the words of ``docs`` (text) and train a network on them."""
+    words = keep(count_words(docs), "word_counts")
     counts = np.zeros(WORDS)
-    summed = gathered.select(F.posexplode("counts").alias("word", "n")).filter("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
-    for r in summed.collect():
-        counts[r.word] = r.n
+    column = F.shiftrightunsigned("word", 64 - WORD_BITS).cast("int")
+    for r in words.groupBy(column.alias("column")).agg(F.sum("n").alias("n")).collect():
+        counts[r.column] = r.n
+    often = F.col("n") * COMMON >= int(counts.sum())
+    table = words.filter(often).toArrow()
+    common, common_counts = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(common)
     classes = deal_classes(counts)
-    class_counts = np.bincount(classes, counts + 1, CLASSES)
+    class_counts = np.bincount(classes, counts + UNSEEN, CLASSES)
     network = Network.start(class_counts)
+    gathered = keep(gather(docs), "masked_words")
     for _ in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast((network.pack(), classes))
 
@@ -194,29 +230,45 @@ def fit(docs: DataFrame) -> tuple[Network, np.ndarray, np.ndarray]:
                 yield pa.RecordBatch.from_arrays([pa.array([own.pack()]), pa.array([n])], names=["weights", "n"])
 
         network = average(gathered.select("examples").mapInArrow(train, "weights binary, n bigint")) or network
-    return network, classes, np.log((counts + 1) / class_counts[classes])
+    return Model(network, classes, class_counts, common[order], common_counts[order], words.filter(~often))
 
 
-def score(docs: DataFrame, model: tuple[Network, np.ndarray, np.ndarray]) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per row of ``docs`` (doc_id, text) its words, its pseudo-log-likelihood and the mean over its words.
 
     A text without words scores 0 and has no mean.
     """
-    network, classes, share = model
-    shared = docs.sparkSession.sparkContext.broadcast((network.pack(), classes, share.astype(np.float32)))
+    levels = -np.log(np.maximum(model.class_counts, UNSEEN))[model.classes]
+    known = (model.common, np.log(model.common_counts))
+    shared = docs.sparkSession.sparkContext.broadcast((model.network.pack(), model.classes, levels, *known))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed, classes, share = shared.value
+        packed, classes, levels, common, logs = shared.value
         own = Network.unpack(packed)
         for batch in batches:
-            columns = columns_of(t.as_py() for t in batch.column(1))
-            row, places = padded(columns)
-            known = own.log_probabilities(row, places, classes) + share[row[places]]
-            ends = np.cumsum([0, *map(len, columns)])
-            sums = np.diff(np.concatenate([[0.0], np.cumsum(known, dtype=np.float64)])[ends])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), pa.array(sums)], names=["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(rows, "doc_id bigint, n_words bigint, log_likelihood double")
+            words = list(word_hashes(t.as_py() for t in batch.column(2)))
+            ends = np.cumsum([0, *map(len, words)])
+            row, places = padded(columns_of(words))
+            words = np.concatenate([np.empty(0, np.uint64), *words])
+            # every word that isn't common counts as unseen until the others are joined
+            counted, other = np.full(len(words), np.log(UNSEEN)), np.ones(len(words), bool)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+                other = common[at] != words
+                counted[~other] = logs[at[~other]]
+            found = own.log_probabilities(row, places, classes) + levels[row[places]] + counted
+            sums = np.diff(np.concatenate([[0.0], np.cumsum(found)])[ends])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(other))[ends], pa.int32()), pa.array(words[other].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(np.diff(ends)), pa.array(sums), lists], names=["row", "doc_id", "n_words", "sum", "others"]
+            )
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
+    scored = keep(numbered.mapInArrow(rows, "row bigint, doc_id bigint, n_words bigint, sum double, others array<bigint>"), "scored_texts")
+    others = scored.select("row", F.explode("others").alias("word")).join(model.others, "word")
+    others = others.groupBy("row").agg(F.sum(F.log(F.col("n") / UNSEEN)).alias("more"))
+    total = F.col("sum") + F.coalesce("more", F.lit(0.0))
+    scored = scored.join(others, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
     return scored.withColumn("mean_log_probability", F.col("log_likelihood") / F.nullif(F.col("n_words"), F.lit(0)))
 
 

@@ -1,6 +1,7 @@
 """The text operators on small rows made up here, against plain versions of the same computation."""
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -21,6 +22,7 @@ from shelfwise.llm import (
     tree_forest,
 )
 from shelfwise.llm.components import connect
+from shelfwise.llm.words import word_hashes
 
 DOCS = "doc_id bigint, text string, score string, _copy int"
 
@@ -185,3 +187,23 @@ def test_language_model_prefers_the_order_it_has_seen(spark, docs, empty):
     assert found[1].log_likelihood > found[2].log_likelihood and found[3].mean_log_probability is None
     assert pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs)).count() == docs.count()
     assert pseudo_likelihood.score(empty, pseudo_likelihood.fit(empty)).count() == 0
+
+
+def test_rare_words_do_not_pass_for_the_common_word_of_their_column(spark, monkeypatch):
+    def column(word):
+        return int(pseudo_likelihood.columns_of(word_hashes([word]))[0][0])
+
+    # made-up misspellings that share the column of "bridge"
+    once, never = itertools.islice((w for i in itertools.count() if column(w := f"bridge{i}") == column("bridge")), 2)
+    texts = [(i, "an old stone bridge over there " * 20) for i in range(30)] + [(30, f"an old stone {once} over there")]
+    texts = spark.createDataFrame(texts, "doc_id long, text string")
+    tries = spark.createDataFrame([(i, f"an old stone {w} over there") for i, w in enumerate(["bridge", once, never])], "doc_id long, text string")
+
+    def scores():
+        found = pseudo_likelihood.score(tries, pseudo_likelihood.fit(texts)).toPandas().sort_values("doc_id")
+        return found.log_likelihood.to_numpy()
+
+    held = scores()
+    assert np.allclose(held[0] - held[1:], np.log([600, 600 / pseudo_likelihood.UNSEEN]), atol=1e-3)
+    monkeypatch.setattr(pseudo_likelihood, "COMMON", 1)  # all counts are joined
+    assert np.allclose(scores(), held, atol=1e-3)
