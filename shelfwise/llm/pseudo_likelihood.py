@@ -9,8 +9,11 @@ within its class. They are kept for every word, not for columns, so a rare word
 doesn't pass for a common one in its column. Tasks hold the counts of common
 words; those of all others stay in a table and are joined.
 
-One pass over all texts hides one word in ``MASKED`` to learn from. Each training round starts every task from the same weights and averages
-what the tasks have learned on their parts.
+Each training round reads all texts and hides every ``ROUNDS``-th word of each,
+from another first word on, so that after the last round every word has been
+predicted once. A round starts every task from the same weights and averages what
+the tasks have learned on their parts. How the texts are dealt to tasks changes
+the order of the steps, but not what is learned from.
 """
 
 from __future__ import annotations
@@ -35,7 +38,6 @@ CLASSES = 128
 WINDOW = 3
 WIDTH = 16
 HIDDEN = 32
-MASKED = 32
 ROUNDS = 3
 #: A word is common if it makes up at least one in so many words of the corpus.
 COMMON = 1 << 18
@@ -79,31 +81,35 @@ class Network:
         return b"".join(w.astype(np.float32).tobytes() for w in self.weights)
 
     def hidden(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs and the hidden layer for rows of ``2 * WINDOW`` columns, left side first."""
+        """The inputs and the hidden layer from the ``2 * WINDOW`` columns around each word, left side first."""
         vectors, inner, bias, _, _ = self.weights
-        sides = [vectors[context[:, s]].sum(axis=1) for s in (slice(WINDOW), slice(WINDOW, None))]
+        sides = [vectors[side].sum(axis=0) for side in (context[:WINDOW], context[WINDOW:])]
         x = np.concatenate(sides, axis=1)
         return x, np.tanh(x @ inner + bias)
 
-    def learn(self, context: np.ndarray, target: np.ndarray, rate: float = 0.2, batch: int = 256) -> None:
-        """One pass of gradient steps."""
+    def learn(self, row: np.ndarray, places: np.ndarray, classes: np.ndarray, rate: float = 0.2, batch: int = 256) -> None:
+        """One pass of gradient steps that predict the words at ``places`` of a padded row."""
         vectors, inner, bias, outer, level = self.weights
-        for at in range(0, len(target), batch):
-            seen, right = context[at : at + batch], target[at : at + batch]
+        flat, cells = vectors.reshape(-1), np.arange(WIDTH)
+        around = np.array([*range(-WINDOW, 0), *range(1, WINDOW + 1)])[:, None]
+        for at in range(0, len(places), batch):
+            here = places[at : at + batch]
+            seen = row[here + around]
             x, h = self.hidden(seen)
             p = np.exp(h @ outer + level)
             p /= p.sum(axis=1, keepdims=True)
-            p[np.arange(len(right)), right] -= 1
+            p[np.arange(len(here)), classes[row[here]]] -= 1
             p *= rate / batch
             back = (p @ outer.T) * (1 - h * h)
-            into = back @ inner.T
+            into = back @ inner.T * (batch / 8)
             outer -= h.T @ p
             level -= p.sum(axis=0)
             inner -= x.T @ back
             bias -= back.sum(axis=0)
-            for side, columns in enumerate((slice(WINDOW), slice(WINDOW, None))):
-                pull = np.repeat(into[:, side * WIDTH : (side + 1) * WIDTH], WINDOW, axis=0)
-                np.subtract.at(vectors, seen[:, columns].ravel(), batch * pull / 8)
+            for side, columns in enumerate((seen[:WINDOW], seen[WINDOW:])):
+                pull = np.broadcast_to(into[:, side * WIDTH : (side + 1) * WIDTH], (*columns.shape, WIDTH))
+                # much faster on single numbers than on rows
+                np.subtract.at(flat, (columns[..., None] * WIDTH + cells).ravel(), pull.ravel())
             vectors[WORDS] = 0
 
     def log_probabilities(self, row: np.ndarray, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -155,18 +161,10 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def gather(docs: DataFrame) -> DataFrame:
-    """Hidden words with their surroundings, one row per batch of texts."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, places = padded(columns_of(word_hashes(t.as_py() for t in batch.column(0))))
-            places = places[len(places) % MASKED // 2 :: MASKED]
-            around = [row[places + i] for i in (*range(-WINDOW, 0), *range(1, WINDOW + 1), 0)]
-            examples = np.stack(around, axis=1).astype("<u2").tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([examples])], names=["examples"])
-
-    return docs.select("text").mapInArrow(rows, "examples binary")
+def hidden_places(columns: list[np.ndarray], places: np.ndarray, turn: int) -> np.ndarray:
+    """The places of the words that a round hides, mixed. They depend on each text alone, not on its batch."""
+    number = np.concatenate([np.empty(0, np.int64), *(np.arange(len(c)) for c in columns)])
+    return np.random.default_rng(len(places)).permutation(places[number % ROUNDS == turn])
 
 
 def deal_classes(counts: np.ndarray) -> np.ndarray:
@@ -213,23 +211,22 @@ def fit(docs: DataFrame) -> Model:
     classes = deal_classes(counts)
     class_counts = np.bincount(classes, counts + UNSEEN, CLASSES)
     network = Network.start(class_counts)
-    gathered = keep(gather(docs), "masked_words")
-    for _ in range(ROUNDS):
-        shared = docs.sparkSession.sparkContext.broadcast((network.pack(), classes))
+    for turn in range(ROUNDS):
+        shared = docs.sparkSession.sparkContext.broadcast((network.pack(), classes, turn))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start, dealt = shared.value
+            start, dealt, turn = shared.value
             own, n = Network.unpack(start), 0
             for batch in batches:
-                for data in batch.column(0):
-                    examples = np.frombuffer(data.as_py(), "<u2").reshape(-1, 2 * WINDOW + 1).astype(np.int32)
-                    examples = np.random.default_rng(len(examples)).permutation(examples)
-                    own.learn(examples[:, :-1], dealt[examples[:, -1]])
-                    n += len(examples)
+                columns = columns_of(word_hashes(t.as_py() for t in batch.column(0)))
+                row, places = padded(columns)
+                places = hidden_places(columns, places, turn)
+                own.learn(row, places, dealt)
+                n += len(places)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([own.pack()]), pa.array([n])], names=["weights", "n"])
 
-        network = average(gathered.select("examples").mapInArrow(train, "weights binary, n bigint")) or network
+        network = average(docs.select("text").mapInArrow(train, "weights binary, n bigint")) or network
     return Model(network, classes, class_counts, common[order], common_counts[order], words.filter(~often))
 
 

@@ -207,3 +207,31 @@ def test_rare_words_do_not_pass_for_the_common_word_of_their_column(spark, monke
     assert np.allclose(held[0] - held[1:], np.log([600, 600 / pseudo_likelihood.UNSEEN]), atol=1e-3)
     monkeypatch.setattr(pseudo_likelihood, "COMMON", 1)  # all counts are joined
     assert np.allclose(scores(), held, atol=1e-3)
+
+
+def test_every_word_is_predicted_once_in_training():
+    texts = [words(i, n) for i, n in enumerate((1, 2, 50, 333))]
+
+    def hidden(parts):
+        """The columns that each round hides, by the batches that the texts come in."""
+        found = []
+        for turn in range(pseudo_likelihood.ROUNDS):
+            found.append([])
+            for part in parts:
+                columns = pseudo_likelihood.columns_of(word_hashes(part))
+                row, places = pseudo_likelihood.padded(columns)
+                found[-1] += row[pseudo_likelihood.hidden_places(columns, places, turn)].tolist()
+        return [sorted(x) for x in found]
+
+    everything = np.concatenate(pseudo_likelihood.columns_of(word_hashes(texts)))
+    assert sorted(sum(hidden([texts]), [])) == sorted(everything.tolist())
+    assert hidden([texts]) == hidden([texts[:1], texts[1:3], texts[3:]])
+
+
+def test_language_model_learns_the_order_of_all_words(spark):
+    sentence = words(4, 32).split()
+    texts = spark.createDataFrame([(" ".join(sentence),)] * 1_000, "text string").coalesce(1)
+    mixed = random.Random(5).sample(sentence, len(sentence))
+    tries = spark.createDataFrame([(0, " ".join(sentence)), (1, " ".join(mixed))], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.mean_log_probability for r in pseudo_likelihood.score(tries, pseudo_likelihood.fit(texts)).collect()}
+    assert found[0] > found[1] + 1
