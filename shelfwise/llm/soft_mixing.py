@@ -5,31 +5,39 @@
    characters, in steps (a *profile*), so equal profiles have equal probabilities.
 2. Every document gets a rate: how often it should occur in the mix. The rates
    are the nonnegative least-squares solution that brings the expected tokens of
-   each domain to its target. Each projected-gradient step is one aggregation.
-   Documents with one profile share one gradient and so one rate, which lets the
-   steps run over profiles instead of documents.
+   each domain to its target. It follows from one number for each domain, its
+   relative error, which Newton steps find; each step is one aggregation.
+   Documents with one profile share one rate, which lets the steps run over
+   profiles instead of documents.
 
-Only column expressions and aggregates are used.
+Only column expressions and aggregates touch the tables.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from math import log
 from string import ascii_lowercase
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import keep, read
 
+logger = logging.getLogger(__name__)
+
 #: Groups of characters whose shares tell domains apart: symbols, capitals, sentence marks and letters of some languages.
 GROUPS = ("#*$%&|<>", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ".!?,", "äöüßÄÖÜ", "éèêçàÉÈÊÇÀ", "ñíóáúÑÍÓÁÚ", "wkyWKY", "0123456789")
 #: Common characters of no group. Without them little of a text is left to count in.
 UNGROUPED = "".join(c for c in ascii_lowercase + " \n" if c not in "".join(GROUPS))
 #: Shares at which a profile's next step begins.
 STEPS = (0.0, 0.002, 0.01, 0.03, 0.1, 0.3)
-GRADIENT_STEPS = 15
+#: The fit is done when no domain's gradient is more than this share of its tokens.
+TOLERANCE = 1e-6
+#: Newton steps end by themselves after a few; this only guards against endless ones.
+MOST_STEPS = 200
 #: How strongly rates are drawn to the mean rate, against the domains' relative errors.
 RIDGE = 1e-3
 
@@ -104,6 +112,7 @@ def fit_rates(measured: DataFrame, model: DomainModel, targets: dict[str, float]
     one without any tokens is left out of the sum. ``tokens`` is the size of the
     mix. By default it is the least size at which no wanted domain has to lose
     tokens, so scarce domains repeat and nothing is thinned for want of room.
+    What the best rates still leave between a domain and its target is logged.
     """
     cells = measured.groupBy("profile").agg(F.sum("n_tokens").alias("n_tokens"))
     cells = cells.withColumn("_likelihoods", model.likelihoods(F.col("profile")))
@@ -113,37 +122,49 @@ def fit_rates(measured: DataFrame, model: DomainModel, targets: dict[str, float]
     )
     cells = keep(cells, "mixing_profiles")
 
-    def per_domain(rate: Column) -> list[float]:
-        sums = [F.sum(F.col("n_tokens") * rate * F.get("domains", F.lit(d))) for d in range(len(model.domains))]
-        return [x or 0.0 for x in cells.withColumn("_rate", rate).agg(*sums).head()]
-
-    there = per_domain(F.lit(1.0))
-    everything = sum(there)
+    n, among = F.col("n_tokens"), range(len(model.domains))
+    there = np.array([x or 0.0 for x in cells.agg(*[F.sum(n * F.get("domains", F.lit(d))) for d in among]).head()])
+    everything = float(there.sum())
     weights = [max(0.0, targets.get(d, 0.0)) * (n > 0) for d, n in zip(model.domains, there)]
     if not everything or not sum(weights):
         return cells.withColumn("rate", F.lit(1.0))
     shares = [w / sum(weights) for w in weights]
-    size = tokens if tokens is not None else max(n / share for n, share in zip(there, shares) if share)
-    even = size / everything
-    history: list[list[float]] = []
-
-    def rate() -> Column:
-        if not history:
-            return F.lit(even)
-
-        def step(r: Column, pull: Column) -> Column:
-            slope = F.aggregate(F.zip_with("domains", pull, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
-            return F.greatest(F.lit(0.0), r - (slope + RIDGE * (r - even)) / (1 + RIDGE))
-
-        return F.aggregate(F.array(*[F.array(*map(F.lit, pull)) for pull in history]), F.lit(even), step)
-
-    for _ in range(GRADIENT_STEPS):
-        now = per_domain(rate())
-        errors = [(a - share * size) / n if n else 0.0 for a, share, n in zip(now, shares, there)]
-        if max(map(abs, errors)) < 1e-3:
+    size = tokens if tokens is not None else max(float(n) / share for n, share in zip(there, shares) if share)
+    even, wanted, scale = size / everything, np.array(shares) * size, np.maximum(there, 1.0)
+
+    def rate(errors: np.ndarray) -> Column:
+        """The best rates if the domains' relative errors are these."""
+        pull = F.zip_with("domains", F.array(*[F.lit(float(e) / RIDGE) for e in errors]), lambda p, e: p * e)
+        return F.greatest(F.lit(0.0), F.lit(even) - F.aggregate(pull, F.lit(0.0), lambda a, b: a + b))
+
+    def look(errors: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The dual objective, its gradient and curvature, and the tokens of each domain."""
+        p, r = [F.get("domains", F.lit(d)) for d in among], F.col("_rate")
+        both = [(i, j) for i in among for j in among if i <= j]
+        sums = [F.sum(n * r * r), *[F.sum(n * r * x) for x in p], *[F.sum(F.when(r > 0, n * p[i] * p[j]).otherwise(0.0)) for i, j in both]]
+        square, *rest = cells.withColumn("_rate", rate(errors)).agg(*sums).head()
+        now, curve = np.array(rest[: len(p)]), np.diag(scale)
+        for (i, j), x in zip(both, rest[len(p) :]):
+            curve[i, j] += x / RIDGE
+            curve[j, i] = curve[i, j]
+        value = (scale * errors**2).sum() / 2 + wanted @ errors + RIDGE * square / 2
+        return value, scale * errors + wanted - now, curve, now
+
+    errors, length = np.zeros(len(there)), 1.0
+    value, gradient, curve, now = look(errors)
+    for _ in range(MOST_STEPS):
+        if (np.abs(gradient) <= TOLERANCE * np.maximum(scale, wanted)).all() or length < 1e-9:
             break
-        history.append(errors)
-    return cells.withColumn("rate", rate())
+        step = -np.linalg.solve(curve, gradient)
+        tried = look(errors + length * step)
+        if tried[0] <= value + 1e-4 * length * (gradient @ step) + 1e-12 * abs(value):
+            errors, length = errors + length * step, 1.0
+            value, gradient, curve, now = tried
+        else:
+            length /= 2
+    for domain, found, target in zip(model.domains, now, wanted):
+        logger.info("%s: %.0f tokens in the mix, %.0f wanted", domain, found, target)
+    return cells.withColumn("rate", rate(errors))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import random
 
@@ -235,3 +236,14 @@ def test_language_model_learns_the_order_of_all_words(spark):
     tries = spark.createDataFrame([(0, " ".join(sentence)), (1, " ".join(mixed))], "doc_id long, text string").coalesce(1)
     found = {r.doc_id: r.mean_log_probability for r in pseudo_likelihood.score(tries, pseudo_likelihood.fit(texts)).collect()}
     assert found[0] > found[1] + 1
+
+
+def test_mix_reaches_targets_of_domains_that_overlap(spark):
+    # made-up posteriors of 0.6 and 0.4: each group belongs to both domains in part
+    steps = (((math.log(0.6), math.log(0.4)), (math.log(0.4), math.log(0.6))),)
+    model = soft_mixing.DomainModel(("a", "b"), (0.0, 0.0), steps)
+    measured = spark.createDataFrame([(i, 10, [i % 2]) for i in range(100)], "doc_id long, n_tokens long, profile array<int>")
+    for share in (0.58, 0.45):
+        rates = soft_mixing.fit_rates(measured, model, {"a": share, "b": 1 - share}).toPandas()
+        mix = sum(rates.n_tokens * rates.rate * rates.domains.str[0]) / sum(rates.n_tokens * rates.rate)
+        assert abs(mix - share) < 2e-3 and (rates.rate >= 0).all()
