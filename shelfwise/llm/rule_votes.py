@@ -100,8 +100,8 @@ def votes(m: Column) -> Column:
         vote((length >= 3) & (length <= 10), (length < 2) | (length > 15)),
         vote((stops >= 0.01) & (stops <= 0.3), stops > 0.6),
         vote(capitals < 0.2, capitals > 0.5),
-        # a long text reuses its words, so variety says little about it
-        vote(m["n_distinct"] > 0.4 * words, (m["n_distinct"] < 0.25 * words) & (words <= 1000)),
+        # a long text reuses its words: beyond 1,000 the distinct ones need to grow only with the root of its length
+        vote(m["n_distinct"] > 0.4 * words, m["n_distinct"] < 0.25 * F.least(words, F.sqrt(1000 * words))),
     )
 
 

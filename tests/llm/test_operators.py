@@ -247,3 +247,12 @@ def test_mix_reaches_targets_of_domains_that_overlap(spark):
         rates = soft_mixing.fit_rates(measured, model, {"a": share, "b": 1 - share}).toPandas()
         mix = sum(rates.n_tokens * rates.rate * rates.domains.str[0]) / sum(rates.n_tokens * rates.rate)
         assert abs(mix - share) < 2e-3 and (rates.rate >= 0).all()
+
+
+def test_long_texts_need_variety_too(spark):
+    # made-up counts: words, distinct words and the vote on variety
+    cases = [(1_000, 200, -1), (1_001, 200, -1), (1_001, 260, 0), (100_000, 2_000, -1), (100_000, 8_000, 0), (100, 50, 1)]
+    others = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_stops", "n_capitals")
+    table = spark.createDataFrame(cases, "n_words long, n_distinct long, vote int")
+    m = F.struct("n_words", "n_distinct", *[F.lit(1).alias(x) for x in others])
+    assert all(r.cast == r.vote for r in table.select("vote", F.element_at(rule_votes.votes(m), -1).alias("cast")).collect())
