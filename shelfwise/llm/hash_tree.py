@@ -1,11 +1,14 @@
 """Sharding by a weighted hash tree.
 
-Shards are leaves of a tree of regions, racks and shards. A key walks down from
-the root; on each level every child draws ``-ln(u) / weight``, with ``u`` hashed
-from the key and the child's name, and the smallest draw wins. A child is so
-chosen in proportion to its weight, and its draw does not depend on its
-siblings. When the weight of one child changes, keys move only into or out of
-that child's subtree; all other keys stay where they are.
+Shards are leaves of a tree of regions, racks and shards. Every shard draws
+``-ln(u) / weight``, with ``u`` hashed from the key and the shard's number, so the
+smallest draw falls to a shard in proportion to its weight. The draw of a rack or
+region is the smallest one below it; a key walks down from the root to the child
+with the smallest draw on each level.
+
+So a subtree's draw changes only with the weights in it. When the weight of one
+shard changes, keys move only into or out of that shard, and when a shard is
+added, only into the new one, wherever it stands in the tree.
 
 Only column expressions are used. Rows with a null key share one place.
 """
@@ -45,50 +48,43 @@ def even_tree(shards: int, racks: int = 4, racks_per_region: int = 2) -> list[Sh
 
 
 def grow(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
-    """The tree with one more shard, in a region of its own.
-
-    No old subtree changes its weight, so keys move only into the new shard.
-    """
-    number = max(s.number for s in tree) + 1
-    return [*tree, Shard(number, f"region-of-{number}", f"rack-of-{number}", weight)]
+    """The tree with one more shard, in the last rack. Keys move only into the new shard."""
+    last = tree[-1]
+    return [*tree, Shard(max(s.number for s in tree) + 1, last.region, last.rack, weight)]
 
 
-def _winner(key: Column, children: Column) -> Column:
-    """The name of the child with the smallest draw, from an array of (name, weight)."""
+def path_of(key: Column, tree: list[Shard]) -> Column:
+    """The region, rack and number (``shard``) that a key reaches in a tree whose weights are positive."""
+    if not tree or any(s.weight <= 0 for s in tree):
+        raise ValueError("a tree needs shards, all with positive weights")
+    if len({s.number for s in tree}) < len(tree):
+        raise ValueError("shard numbers must differ")
+    regions: dict[str, dict[str, list[Shard]]] = {}
+    for s in tree:
+        regions.setdefault(s.region, {}).setdefault(s.rack, []).append(s)
 
-    def draw(child: Column) -> Column:
+    def draw(shard: Column) -> Column:
         # 52 bits of the hash, centred so that the logarithm is finite
-        u = (F.shiftrightunsigned(F.xxhash64(key, child["name"]), 12).cast("double") + 0.5) / F.lit(2.0**52)
-        return F.struct((-F.log(u) / child["weight"]).alias("draw"), child["name"].alias("name"))
+        u = (F.shiftrightunsigned(F.xxhash64(key, shard["number"]), 12).cast("double") + 0.5) / F.lit(2.0**52)
+        return F.struct((-F.log(u) / shard["weight"]).alias("draw"), shard["number"].alias("shard"))
 
-    return F.array_min(F.transform(children, draw))["name"]
+    def first(children: dict[str, Column], name: str) -> Column:
+        """The smallest draw of some subtrees, with the way to it."""
+        best = [F.struct(x["draw"].alias("draw"), F.struct(F.lit(n).alias(name), x["below"].alias("below")).alias("below")) for n, x in children.items()]
+        return F.array_min(F.array(*best))
 
+    def rack(shards: list[Shard]) -> Column:
+        leaves = F.array(*[F.struct(F.lit(s.number).alias("number"), F.lit(float(s.weight)).alias("weight")) for s in shards])
+        best = F.array_min(F.transform(leaves, draw))
+        return F.struct(best["draw"].alias("draw"), best["shard"].alias("below"))
 
-def _children(weights: dict[str, float]) -> Column:
-    return F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(w)).alias("weight")) for n, w in weights.items()])
+    way = first({region: first({name: rack(shards) for name, shards in racks.items()}, "rack") for region, racks in regions.items()}, "region")["below"]
+    return F.struct(way["region"].alias("region"), way["below"]["rack"].alias("rack"), way["below"]["below"].alias("shard"))
 
 
 def shard_of(key: Column, tree: list[Shard]) -> Column:
-    """The shard number of a key in a tree whose weights are positive."""
-    if not tree or any(s.weight <= 0 for s in tree):
-        raise ValueError("a tree needs shards, all with positive weights")
-    if len({s.number for s in tree}) < len(tree):
-        raise ValueError("shard numbers must differ")
-    regions: dict[str, float] = {}
-    racks: dict[str, dict[str, float]] = {}
-    leaves: dict[str, dict[str, float]] = {}
-    for s in tree:
-        rack = f"{s.region}/{s.rack}"
-        regions[s.region] = regions.get(s.region, 0.0) + s.weight
-        racks.setdefault(s.region, {})[rack] = racks.get(s.region, {}).get(rack, 0.0) + s.weight
-        leaves.setdefault(rack, {})[str(s.number)] = s.weight
-
-    def below(groups: dict[str, dict[str, float]]) -> Column:
-        return F.create_map(*[x for name, inner in groups.items() for x in (F.lit(name), _children(inner))])
-
-    region = _winner(key, _children(regions))
-    rack = _winner(key, F.element_at(below(racks), region))
-    return _winner(key, F.element_at(below(leaves), rack)).cast("int")
+    """The shard number of a key."""
+    return path_of(key, tree)["shard"]
 
 
 def number_slots(rows: DataFrame, shard: str, key: str, slot: str = "slot") -> DataFrame:
@@ -137,7 +133,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
         shard_of(key, tree).alias("shard"),
-        shard_of(key, grow(tree)).alias("grown_shard"),
+        shard_of(key, even_tree(shards + 1)).alias("grown_shard"),
     )
     numbered = number_slots(keep(rows, "shard_documents"), "shard", "doc_id")
     return numbered.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
