@@ -40,8 +40,8 @@ CHUNK_BITS = 8
 RANK_BLOCK = 512
 #: A segment is closed once it holds this many tokens.
 SEGMENT_TOKENS = 1 << 16
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a task remembers, and as many pieces of words.
+REMEMBERED_WORDS = 400_000
 #: Appended to every document.
 END_ID = 2
 
@@ -112,12 +112,22 @@ class Segment:
         return values
 
 
+#: Visible characters up to U+017F. They are composed already, and each has one lower-case form (U+0130 has not).
+PLAIN = re.compile("[!-~\u00a1-\u012f\u0131-\u017f]+")
+#: The pieces that the tokenizer cuts a lower-cased plain word into: endings, runs of letters, single digits and runs of the rest.
+LETTERS, DIGITS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u017f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+PIECES = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{DIGITS}]|[^{LETTERS}{DIGITS}]+")
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across white space.
 
-    Each distinct word goes through the tokenizer once and is remembered as the
-    bytes of its ids. Separator characters that the tokenizer may treat unlike
-    ``str.split`` send the whole text through the tokenizer instead.
+    Words are remembered as the bytes of their ids. A new plain word is cut into
+    the tokenizer's own pieces, most of which are known from other words; only new
+    pieces go through its model. Other new words go through the whole tokenizer.
+    Separator characters that the tokenizer may treat unlike ``str.split`` send
+    the whole text through it instead. The strings of special tokens are ordinary
+    text here, so no text can forge the end of a document.
     """
 
     ODD_SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -127,18 +137,37 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        # the model reads bytes, each written as a character of its own
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.written = {i: "".join(x for x, _ in split(chr(i))) for i in range(0x21, 0x180) if PLAIN.fullmatch(chr(i))}
+
+    def piece(self, piece: str) -> bytes:
+        """The ids of a piece, remembered."""
+        if len(self.pieces) >= REMEMBERED_WORDS:
+            self.pieces.clear()
+        found = self.model.tokenize(piece if piece.isascii() else piece.translate(self.written))
+        ids = self.pieces[piece] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        return ids
 
     def learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 500):
-            part = words[at : at + 500]
+        known, pieces, others = self.known, self.pieces, []
+        for word in words:
+            if PLAIN.fullmatch(word):
+                known[word] = b"".join([pieces.get(x) or self.piece(x) for x in PIECES.findall(word.lower())])
+            else:
+                others.append(word)
+        for at in range(0, len(others), 500):
+            part = others[at : at + 500]
             encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoded.ids, "<u4").tobytes()
             owner = np.array(encoded.word_ids, np.int64)
             ends = np.searchsorted(owner, np.arange(len(part)), side="right") * 4
             start = 0
             for word, end in zip(part, ends.tolist()):
-                self.known[word] = ids[start:end]
+                known[word] = ids[start:end]
                 start = end
 
     def encode(self, text: str) -> bytes:

@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -55,16 +56,32 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_growing_a_tree_moves_keys_only_into_the_new_shard(spark):
+def test_one_more_shard_takes_keys_only_into_itself(spark):
+    trees = {n: hash_tree.even_tree(n) for n in range(1, 14)}
+    places = spark.range(20_000).select(*[hash_tree.shard_of(F.col("id"), t).alias(str(n)) for n, t in trees.items()]).toPandas()
+    for n in range(1, 13):
+        before, after = places[str(n)], places[str(n + 1)]
+        assert set(after[before != after]) == {n}
+        assert abs((after == n).mean() - 1 / (n + 1)) < 0.02 and before.nunique() == n
+
+
+def test_a_new_weight_moves_keys_only_into_that_shard(spark):
     tree = hash_tree.even_tree(8)
-    heavier = [hash_tree.Shard(s.number, s.region, s.rack, 2.0 if s.number == 7 else 1.0) for s in tree]
-    places = spark.range(20_000).select(*[hash_tree.shard_of(F.col("id"), t).alias(n) for t, n in ((tree, "a"), (hash_tree.grow(tree), "b"), (heavier, "c"))])
-    moved = places.toPandas()
-    assert set(moved.b[moved.a != moved.b]) == {8}
-    assert abs((moved.b == 8).mean() - 1 / 9) < 0.01
-    assert moved.a.value_counts().min() > 2_200
-    # a heavier shard draws keys into its own region only
-    assert set(moved.c[moved.a != moved.c]) <= {4, 5, 6, 7}
+    heavier = [hash_tree.Shard(s.number, s.region, s.rack, 3.0 if s.number == 5 else 1.0) for s in tree]
+    key = F.col("id")
+    found = spark.range(20_000).select(hash_tree.path_of(key, tree).alias("a"), hash_tree.shard_of(key, heavier).alias("b"), hash_tree.shard_of(key, hash_tree.grow(tree)).alias("c"))
+    where = {s.number: (s.region, s.rack) for s in tree}
+    for r in found.collect():
+        assert where[r.a.shard] == (r.a.region, r.a.rack)
+        assert r.b in (r.a.shard, 5) and r.c in (r.a.shard, 8)
+    assert abs(found.filter("b = 5").count() / 20_000 - 0.3) < 0.02
+
+
+def test_written_shards_hold_all_rows(spark, docs, tmp_path):
+    hash_tree.write_shards(docs, hash_tree.even_tree(3), "doc_id", str(tmp_path / "shards"))
+    found = spark.read.parquet(str(tmp_path / "shards"))
+    assert found.count() == docs.count()
+    assert found.filter(F.col("_shard") != hash_tree.shard_of(F.col("doc_id"), hash_tree.even_tree(3))).count() == 0
 
 
 def test_slots_have_no_gaps(spark):
@@ -82,6 +99,20 @@ def test_codes_give_any_token_without_decoding():
     assert len(token_codes.Segment(token_codes.encode_segment(ids[:0])).decode()) == 0
 
 
+def test_word_encoder_agrees_with_the_whole_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_codes, "REMEMBERED_WORDS", 500)  # forgets words on the way
+    source = open(tokenizer("word_bpe_49k.json")).read()
+    plain, encoder, r = Tokenizer.from_str(source), token_codes.WordEncoder(source), random.Random(2)
+    plain.encode_special_tokens = True
+    common = [chr(i) for i in range(0x20, 0x180)] + list("sstmdlrevaeiou    ")
+    strange = [chr(i) for i in range(1, 0x250)] + list("  \n0Σσς한😀") + ["\u0301", "\u030a", "<|endoftext|>"]
+    for i in range(4_000):
+        text = "".join(r.choices(strange if i % 3 == 0 else common, k=r.randint(1, 30)))
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_written_codes_hold_the_tokenizers_ids(spark, docs, rows, empty, tmp_path):
     from tokenizers import Tokenizer
 
@@ -89,9 +120,13 @@ def test_written_codes_hold_the_tokenizers_ids(spark, docs, rows, empty, tmp_pat
     token_codes.write_codes(docs, source, path)
     found = token_codes.digest_documents(token_codes.read_segments(spark, path)).toPandas().sort_values("start")
     plain = Tokenizer.from_str(source)
+    plain.encode_special_tokens = True
     want = {r[0]: [*plain.encode(r[1] or "", add_special_tokens=False).ids, 2] for r in rows}
     assert len(found) == len(rows) and found.start.iloc[0] == 0
     assert (found.start + found.n_tokens).iloc[:-1].tolist() == found.start.iloc[1:].tolist()
+    for r in found.dropna().itertuples():
+        ids = want[int(r.doc_id)]
+        assert (r.n_tokens, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
     last = found.iloc[-1]
     assert [token_codes.token_at(spark, path, int(last.start) + i) for i in range(3)] == want[int(last.doc_id)][:3]
     token_codes.write_codes(empty, source, path + "-none")
