@@ -102,33 +102,78 @@ def _matrix(flat: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
     return values.reshape(n, -1)
 
 
-def _score_group(key, readers: pa.Table, blocks: pa.Table, k: int, group_cols: list[str],
-                 n_cells: int) -> pa.Table:
-    """Scores one (group, reader block, shard) co-group. See module docstring."""
+#: Books of the first part of a catalogue, at least; it holds the longest vectors.
+FIRST_BOOKS = 2048
+
+
+def open_blocks(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, vectors, cells and vector lengths of the books in some blocks, the longest vectors first."""
+    if not blocks.num_rows:
+        return np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0, np.int64), np.zeros(0)
+    sizes = pc.list_value_length(blocks["ids"]).to_numpy()
+    ids = pc.list_flatten(blocks["ids"]).to_numpy().astype(np.int64)
+    vectors = _matrix(pc.list_flatten(blocks["vecs"]), len(ids))
+    cells = np.repeat(blocks["cell"].to_numpy(), sizes).astype(np.int64)
+    lengths = np.nan_to_num(np.linalg.norm(vectors, axis=1), nan=0.0, posinf=np.inf)
+    order = np.lexsort((ids, -lengths))
+    return ids[order], vectors[order], cells[order], lengths[order]
+
+
+def rank_by_length(q: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, k: int,
+                   excluded: tuple[np.ndarray, np.ndarray] | None = None):
+    """Top-k books of each row of ``q`` from books in falling order of their vectors' lengths.
+
+    No inner product exceeds the product of both lengths. So once that of a
+    reader and the next book is below the reader's k-th best score so far, no
+    later book can enter the list, and the reader is done. Returns (row, column,
+    value) as :func:`rank_block` does, and how many books each row was scored with.
+    """
+    own = np.linalg.norm(q, axis=1) * (1 + 1e-9)  # room for rounding
+    best, scanned = np.full((len(q), k if k < len(ids) else 0), -np.inf), np.zeros(len(q), np.int64)
+    least = np.full(len(q), -np.inf)
+    active, start, parts = np.arange(len(q)), 0, []
+    step = max(FIRST_BOOKS, 4 * k)
+    while start < len(ids) and len(active):
+        stop = min(len(ids), start + step)
+        s = q[active] @ vectors[start:stop].T
+        if excluded is not None:
+            rows, cols = excluded
+            place = np.full(len(q), -1)
+            place[active] = np.arange(len(active))
+            here = (cols >= start) & (cols < stop) & (place[rows] >= 0)
+            s[place[rows[here]], cols[here] - start] = -np.inf
+        s[~np.isfinite(s)] = -np.inf
+        scanned[active] += stop - start
+        parts.append((active, start, s))
+        if best.size:
+            known = np.concatenate([best[active], s], axis=1)
+            best[active] = np.partition(known, known.shape[1] - k, axis=1)[:, -k:]
+            least[active] = best[active].min(axis=1)
+        start = stop
+        if start < len(ids):
+            active = active[own[active] * lengths[start] >= least[active]]
+    found = []
+    for active, start, s in parts:
+        rows, cols = np.nonzero((s >= least[active, None]) & (s > -np.inf))
+        found.append((active[rows], cols + start, s[rows, cols]))
+    rows, cols, values = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    # of equal scores the smaller id comes first; numbers of 16 bits sort much faster
+    turn = np.empty(len(ids), np.uint16 if len(ids) <= 1 << 16 else np.int64)
+    turn[np.argsort(ids)] = np.arange(len(ids))
+    order = np.lexsort((turn[cols], -values, rows.astype(np.uint16) if len(q) <= 1 << 16 else rows))
+    rows, cols, values = rows[order], cols[order], values[order]
+    first = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(q)))[rows] < k
+    return rows[first], cols[first], values[first], scanned
+
+
+def _score_group(key, readers: pa.Table, books: tuple, k: int, group_cols: list[str], n_cells: int) -> pa.Table:
+    """Scores one (group, reader block, shard) with its opened books. See module docstring."""
     queries = readers.filter(pc.equal(readers["kind"], 0))
     excl = readers.filter(pc.equal(readers["kind"], 1))
     n_q = queries.num_rows
     user_ids = queries["user_id"].to_numpy()
     q = _matrix(pc.list_flatten(queries["features"]), n_q)
-
-    if blocks.num_rows:
-        ids_parts, vec_parts, cell_parts = [], [], []
-        for i in range(blocks.num_rows):
-            ids_i = np.asarray(blocks["ids"][i].values.to_numpy(zero_copy_only=False), dtype=np.int64)
-            ids_parts.append(ids_i)
-            vec_parts.append(np.asarray(blocks["vecs"][i].values.to_numpy(zero_copy_only=False),
-                                        dtype=np.float64).reshape(len(ids_i), -1))
-            cell_parts.append(np.full(len(ids_i), blocks["cell"][i].as_py(), dtype=np.int64))
-        book_ids = np.concatenate(ids_parts)
-        order = np.argsort(book_ids, kind="stable")
-        book_ids = book_ids[order]
-        book_vecs = np.concatenate(vec_parts)[order]
-        book_cells = np.concatenate(cell_parts)[order]
-    else:
-        book_ids = np.zeros(0, dtype=np.int64)
-        book_vecs = np.zeros((0, q.shape[1] if n_q else 0))
-        book_cells = np.zeros(0, dtype=np.int64)
-    n_b = len(book_ids)
+    book_ids, book_vecs, book_cells, lengths = books
 
     probes = None
     if "probes" in queries.column_names and n_q:
@@ -136,49 +181,47 @@ def _score_group(key, readers: pa.Table, blocks: pa.Table, k: int, group_cols: l
         if probe_lists.null_count < n_q:
             lens = pc.list_value_length(probe_lists).fill_null(0).to_numpy()
             flat = pc.list_flatten(probe_lists).to_numpy(zero_copy_only=False).astype(np.int64)
-            probes = (np.repeat(np.arange(n_q), lens), flat)
+            probes = np.zeros((n_q, n_cells), dtype=bool)
+            probes[np.repeat(np.arange(n_q), lens), flat] = True
+            used = np.flatnonzero(probes.any(axis=0)[book_cells])
+            used = used[np.argsort(book_ids[used], kind="stable")]  # columns in id order
+            book_ids, book_vecs, book_cells = book_ids[used], book_vecs[used], book_cells[used]
+            cells = [(cell, np.flatnonzero(book_cells == cell)) for cell in np.unique(book_cells)]
+    n_b = len(book_ids)
 
     # Excluded pairs as (query row, book column).
     ex_rows = ex_cols = None
     if excl.num_rows and n_b and n_q:
-        uorder = np.argsort(user_ids, kind="stable")
+        uorder, border = np.argsort(user_ids, kind="stable"), np.argsort(book_ids, kind="stable")
         eu = excl["user_id"].to_numpy()
         eb = excl["book_id"].to_numpy()
-        pos_u = np.searchsorted(user_ids[uorder], eu)
-        pos_u = np.clip(pos_u, 0, n_q - 1)
-        ok_u = user_ids[uorder][pos_u] == eu
-        pos_b = np.clip(np.searchsorted(book_ids, eb), 0, n_b - 1)
-        ok_b = book_ids[pos_b] == eb
-        ok = ok_u & ok_b
-        ex_rows = uorder[pos_u[ok]]
-        ex_cols = pos_b[ok]
+        pos_u = uorder[np.clip(np.searchsorted(user_ids, eu, sorter=uorder), 0, n_q - 1)]
+        pos_b = border[np.clip(np.searchsorted(book_ids, eb, sorter=border), 0, n_b - 1)]
+        ok = (user_ids[pos_u] == eu) & (book_ids[pos_b] == eb)
+        ex_rows, ex_cols = pos_u[ok], pos_b[ok]
 
     out_counts = np.zeros(n_q, dtype=np.int64)
     out_ids, out_scores = [], []
     scanned = np.zeros(n_q, dtype=np.int64)
     chunk = max(1, min(1024, SCORE_BUDGET_BYTES // max(1, 8 * n_b)))
-    allowed_cells = None
-    if probes is not None:
-        allowed_cells = np.zeros((n_q, n_cells), dtype=bool)
-        allowed_cells[probes[0], probes[1]] = True
-        cells = [(cell, np.flatnonzero(book_cells == cell)) for cell in np.unique(book_cells)]
-    for start in range(0, n_q, chunk):
+    for start in range(0, n_q if n_b else 0, chunk):
         stop = min(n_q, start + chunk)
-        if n_b == 0:
-            continue
-        if allowed_cells is None:
-            s = q[start:stop] @ book_vecs.T
-            scanned[start:stop] = n_b
+        excluded = None
+        if ex_rows is not None:
+            sel = (ex_rows >= start) & (ex_rows < stop)
+            excluded = ex_rows[sel] - start, ex_cols[sel]
+        if probes is None:
+            rows, cols, vals, scanned[start:stop] = rank_by_length(
+                q[start:stop], book_ids, book_vecs, lengths, k, excluded)
         else:  # one product per cell, over the readers that probe it
             s = np.full((stop - start, n_b), -np.inf)
             for cell, members in cells:
-                probing = np.flatnonzero(allowed_cells[start:stop, cell])
+                probing = np.flatnonzero(probes[start:stop, cell])
                 s[np.ix_(probing, members)] = q[start + probing] @ book_vecs[members].T
                 scanned[start + probing] += len(members)
-        if ex_rows is not None:
-            sel = (ex_rows >= start) & (ex_rows < stop)
-            s[ex_rows[sel] - start, ex_cols[sel]] = -np.inf
-        rows, cols, vals = rank_block(s, k)
+            if excluded is not None:
+                s[excluded] = -np.inf
+            rows, cols, vals = rank_block(s, k)
         out_counts[start:stop] = np.bincount(rows, minlength=stop - start)
         out_ids.append(book_ids[cols])
         out_scores.append(vals)
@@ -309,16 +352,18 @@ def top_k(
     gcols = list(group_cols)
 
     if sum(n * (dim + 1) * 8 for n, dim in book_sizes.values()) <= shard_bytes:
-        # A catalogue within the budget of one shard goes to every executor once.
-        catalogue = spark.sparkContext.broadcast(blocks.toArrow())
+        # A catalogue within the budget of one shard is opened once and goes to every executor once.
+        table, opened = blocks.toArrow(), {}
+        for group in book_sizes:
+            mine = table
+            for name, value in zip(gcols, group):
+                mine = mine.filter(pc.equal(mine[name], value))
+            opened[group] = open_blocks(mine)
+        catalogue, nothing = spark.sparkContext.broadcast(opened), open_blocks(table.slice(0, 0))
 
         def score_all(key, left_tbl):
-            near = catalogue.value
-            for name, value in zip(gcols, key):
-                near = near.filter(pc.equal(near[name], value))
-            if approximate:
-                near = near.filter(pc.is_in(near["cell"], pc.list_flatten(left_tbl["probes"]).unique()))
-            return _score_group(key, left_tbl, near, k, gcols, cells_total)
+            books_of = catalogue.value.get(tuple(x.as_py() for x in key[: len(gcols)]), nothing)
+            return _score_group(key, left_tbl, books_of, k, gcols, cells_total)
 
         return left.groupBy(*keys).applyInArrow(score_all, out_schema)
 
@@ -336,7 +381,7 @@ def top_k(
     right = right.toDF(*right.columns)
 
     def score(key, left_tbl, right_tbl):
-        return _score_group(key, left_tbl, right_tbl, k, gcols, cells_total)
+        return _score_group(key, left_tbl, open_blocks(right_tbl), k, gcols, cells_total)
 
     scored = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(score, out_schema)
     if single_shard:
