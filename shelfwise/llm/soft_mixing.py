@@ -5,19 +5,24 @@
    characters, in steps (a *profile*), so equal profiles have equal probabilities.
 2. Every document gets a rate: how often it should occur in the mix. The rates
    are the nonnegative least-squares solution that brings the expected tokens of
-   each domain to its target. It follows from one number for each domain, its
-   relative error, which Newton steps find; each step is one aggregation.
-   Documents with one profile share one rate, which lets the steps run over
-   profiles instead of documents.
+   each domain to its target. Projected gradient steps find them: one aggregation
+   adds up the tokens of each domain under the present rates, and each rate then
+   moves against the errors of its document's domains, but never below zero.
+   Documents with one profile share one rate, so the steps run over profiles.
+
+The rates lie nowhere between steps. Each follows from its own domain
+probabilities and the domains' errors in the steps so far, a few numbers for each
+step, which the next aggregation applies again.
 
 Only column expressions and aggregates touch the tables.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
-from math import log
+from math import log, sqrt
 from string import ascii_lowercase
 
 import numpy as np
@@ -34,10 +39,12 @@ GROUPS = ("#*$%&|<>", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ".!?,", "äöüßÄÖÜ", "
 UNGROUPED = "".join(c for c in ascii_lowercase + " \n" if c not in "".join(GROUPS))
 #: Shares at which a profile's next step begins.
 STEPS = (0.0, 0.002, 0.01, 0.03, 0.1, 0.3)
-#: The fit is done when no domain's gradient is more than this share of its tokens.
-TOLERANCE = 1e-6
-#: Newton steps end by themselves after a few; this only guards against endless ones.
-MOST_STEPS = 200
+#: The fit is done when no rate would move by more than this share of the mean rate.
+TOLERANCE = 1e-5
+#: Gradient steps end by themselves; this only guards against endless ones.
+MOST_STEPS = 1_000
+#: After so many steps the rates are written, and the errors before them forgotten.
+REMEMBERED_STEPS = 60
 #: How strongly rates are drawn to the mean rate, against the domains' relative errors.
 RIDGE = 1e-3
 
@@ -132,39 +139,41 @@ def fit_rates(measured: DataFrame, model: DomainModel, targets: dict[str, float]
     size = tokens if tokens is not None else max(float(n) / share for n, share in zip(there, shares) if share)
     even, wanted, scale = size / everything, np.array(shares) * size, np.maximum(there, 1.0)
 
-    def rate(errors: np.ndarray) -> Column:
-        """The best rates if the domains' relative errors are these."""
-        pull = F.zip_with("domains", F.array(*[F.lit(float(e) / RIDGE) for e in errors]), lambda p, e: p * e)
-        return F.greatest(F.lit(0.0), F.lit(even) - F.aggregate(pull, F.lit(0.0), lambda a, b: a + b))
-
-    def look(errors: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-        """The dual objective, its gradient and curvature, and the tokens of each domain."""
-        p, r = [F.get("domains", F.lit(d)) for d in among], F.col("_rate")
-        both = [(i, j) for i in among for j in among if i <= j]
-        sums = [F.sum(n * r * r), *[F.sum(n * r * x) for x in p], *[F.sum(F.when(r > 0, n * p[i] * p[j]).otherwise(0.0)) for i, j in both]]
-        square, *rest = cells.withColumn("_rate", rate(errors)).agg(*sums).head()
-        now, curve = np.array(rest[: len(p)]), np.diag(scale)
-        for (i, j), x in zip(both, rest[len(p) :]):
-            curve[i, j] += x / RIDGE
-            curve[j, i] = curve[i, j]
-        value = (scale * errors**2).sum() / 2 + wanted @ errors + RIDGE * square / 2
-        return value, scale * errors + wanted - now, curve, now
-
-    errors, length = np.zeros(len(there)), 1.0
-    value, gradient, curve, now = look(errors)
+    # the rates, where the next gradient is taken (ahead of them by some momentum), the last move, and whether it turned back
+    state = "struct<rate:double,ahead:double,moved:double,turned:double>"
+    stored = cells
+    cells = cells.withColumn("_start", F.struct(*[F.lit(x).alias(n) for n, x in (("rate", even), ("ahead", even), ("moved", even), ("turned", 0.0))]).cast(state))
+
+    def move(s: Column, step: Column) -> Column:
+        """One step: the errors of all domains, and at the end the momentum."""
+        pull = F.aggregate(F.zip_with("domains", F.slice(step, 1, len(there)), lambda p, e: p * e), F.lit(0.0), lambda a, b: a + b)
+        slope = pull + RIDGE * (s["ahead"] - even)
+        new = F.greatest(F.lit(0.0), s["ahead"] - slope / (1 + RIDGE))  # no curvature exceeds 1 + RIDGE
+        onward = new - s["rate"]
+        return F.struct(new.alias("rate"), (new + F.element_at(step, -1) * onward).alias("ahead"), F.abs(new - s["ahead"]).alias("moved"), ((s["ahead"] - new) * onward).alias("turned"))
+
+    def after(table: DataFrame, steps: list[list[float]]) -> DataFrame:
+        if not steps:
+            return table.withColumn("_state", F.col("_start"))
+        applied = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+        return table.withColumn("_state", F.aggregate(applied, F.col("_start"), move))
+
+    steps, weight = [], 1.0
     for _ in range(MOST_STEPS):
-        if (np.abs(gradient) <= TOLERANCE * np.maximum(scale, wanted)).all() or length < 1e-9:
+        there_now = [F.sum(n * F.get("domains", F.lit(d)) * F.col("_state.ahead")) for d in among]
+        *now, moved, turned = after(cells, steps).agg(*there_now, F.max("_state.moved"), F.sum(n * F.col("_state.turned"))).head()
+        if moved <= TOLERANCE * even:
             break
-        step = -np.linalg.solve(curve, gradient)
-        tried = look(errors + length * step)
-        if tried[0] <= value + 1e-4 * length * (gradient @ step) + 1e-12 * abs(value):
-            errors, length = errors + length * step, 1.0
-            value, gradient, curve, now = tried
-        else:
-            length /= 2
+        weight = 1.0 if turned > 0 else weight  # the momentum led astray: start it anew
+        before, weight = weight, (1 + sqrt(1 + 4 * weight**2)) / 2
+        steps.append([*((np.array(now) - wanted) / scale).tolist(), (before - 1) / weight])
+        if len(steps) == REMEMBERED_STEPS:
+            moved_on = after(cells, steps).withColumn("_start", F.col("_state")).drop("_state")
+            cells = stored = keep(moved_on, "mixing_profiles", instead_of=stored)
+            steps = []
     for domain, found, target in zip(model.domains, now, wanted):
         logger.info("%s: %.0f tokens in the mix, %.0f wanted", domain, found, target)
-    return cells.withColumn("rate", rate(errors))
+    return after(cells, steps).withColumn("rate", F.col("_state.rate")).drop("_start", "_state")
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:

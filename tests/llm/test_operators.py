@@ -291,3 +291,27 @@ def test_long_texts_need_variety_too(spark):
     table = spark.createDataFrame(cases, "n_words long, n_distinct long, vote int")
     m = F.struct("n_words", "n_distinct", *[F.lit(1).alias(x) for x in others])
     assert all(r.cast == r.vote for r in table.select("vote", F.element_at(rule_votes.votes(m), -1).alias("cast")).collect())
+
+
+def test_rates_solve_the_nonnegative_least_squares(spark, monkeypatch):
+    monkeypatch.setattr(soft_mixing, "REMEMBERED_STEPS", 7)  # rates are written on the way
+    r = np.random.default_rng(8)
+    # made-up posteriors of three domains that overlap much, and targets that only rates of zero can meet
+    table = r.dirichlet([0.7] * 3, 6)
+    steps = (tuple(tuple(np.log(row).tolist()) for row in table),)
+    model = soft_mixing.DomainModel(("a", "b", "c"), (0.0,) * 3, steps)
+    rows = [(i, int(r.integers(5, 500)), [i % 6]) for i in range(120)]
+    measured = spark.createDataFrame(rows, "doc_id long, n_tokens long, profile array<int>")
+    found = soft_mixing.fit_rates(measured, model, {"a": 0.9, "b": 0.05, "c": 0.05}, tokens=20_000).collect()
+    n = np.array([x.n_tokens for x in found], float)
+    p, rate = np.array([x.domains for x in found]), np.array([x.rate for x in found])
+    there, wanted, even = n @ p, np.array([0.9, 0.05, 0.05]) * 20_000, 20_000 / n.sum()
+
+    def loss(x):
+        return (((n * x) @ p - wanted) ** 2 / there).sum() / 2 + soft_mixing.RIDGE / 2 * (n * (x - even) ** 2).sum()
+
+    best = np.full(6, even)
+    for _ in range(200_000):
+        best = np.maximum(0, best - (p @ (((n * best) @ p - wanted) / there) + soft_mixing.RIDGE * (best - even)) / (1 + soft_mixing.RIDGE))
+    assert (best == 0).any() and loss(rate) <= loss(best) * (1 + 1e-3)
+    assert np.allclose(rate, best, atol=0.01 * even)
