@@ -24,13 +24,15 @@ def connect(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         before, state = state, tuple(edges.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(1 << 31)))).head())
         if state == before or not state[0]:
             break
+        last = edges
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("_m"))
         edges = both.filter("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("_m").alias("v")).distinct()
-        edges = keep(edges, "component_links")
+        edges = keep(edges, "component_links", instead_of=last)
         smallest = edges.groupBy("u").agg(F.min("v").alias("_m"))
         moved = edges.join(smallest, "u").filter("v != _m").select(F.col("v").alias("u"), F.col("_m").alias("v"))
-        edges = keep(moved.unionByName(smallest.select("u", F.col("_m").alias("v"))).distinct(), "component_links")
+        last = edges
+        edges = keep(moved.unionByName(smallest.select("u", F.col("_m").alias("v"))).distinct(), "component_links", instead_of=last)
     members = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return members.unionByName(roots)

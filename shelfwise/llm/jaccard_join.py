@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connect
-from shelfwise.llm.tables import keep, read
+from shelfwise.llm.tables import drop, keep, read
 from shelfwise.llm.words import shingles, word_hashes
 from shelfwise.udfs import ship_by_value
 
@@ -157,7 +157,9 @@ def verify(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     left, right = (found.select(F.col("id").alias(x), F.col("own").alias(f"own_{x}")) for x in "ab")
     both = F.size(F.array_intersect("own_a", "own_b"))
     close = 100 * both >= percent * (F.size("own_a") + F.size("own_b") - both)
-    return pairs.join(left, "a").join(right, "b").filter(close).select("a", "b")
+    links = keep(pairs.join(left, "a").join(right, "b").filter(close).select("a", "b"), "jaccard_links", instead_of=found)
+    drop(pairs)
+    return links
 
 
 def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -178,7 +180,8 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     units = keep(units.join(groups, "alike").select("group", F.col("doc_id").alias("unit"), "same", "n", "prefix", "wide", *BITS), "jaccard_units")
     sized = units.select("unit", "group", "n", *BITS)
 
-    index = units.filter("unit = group").select("group", F.explode("prefix").alias("shingle"))
+    # dealt once, both for the heads and for the lists
+    index = units.filter("unit = group").select("group", F.explode("prefix").alias("shingle")).repartition("shingle")
     heads = index.groupBy("shingle").agg(F.min("group").alias("head"), F.count("*").alias("_k")).filter("_k > 1")
     lists = keep(index.join(heads, "shingle").select("shingle", "group", "head"), "jaccard_lists")
     # a group of several units is a list, too
@@ -188,7 +191,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     pairs = pairs.filter((F.col("x.unit") < F.col("y.unit")) & _possible("x", "y", percent))
     pairs = filter_large(pairs.select(F.col("x.unit").alias("a"), F.col("y.unit").alias("b")).distinct(), units, percent)
     pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    near = keep(verify(docs, pairs, width, percent), "jaccard_links")
+    near = verify(docs, pairs, width, percent)
 
     parts = connect(near)
     sized = sized.join(parts, sized.unit == parts.node, "left").withColumn("part", F.coalesce("component", "unit")).drop("node", "component")

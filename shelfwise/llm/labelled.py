@@ -17,14 +17,16 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
     ``docs`` has doc_id and text, ``labels`` doc_id and the label. The rows are
     those with the smallest hashes of their ids, so the sample does not depend
-    on partitioning. Null and conflicting labels are left out.
+    on partitioning; of several texts with one id, that with the smallest hash counts.
+    Null and conflicting labels are left out.
     """
     clean = labels.groupBy("doc_id").agg(F.min(label).alias("_y"), F.max(label).alias("_high"))
     clean = clean.filter("doc_id is not null and _y = _high").select("doc_id", "_y")
     parts = [clean.filter(F.col("_y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
     chosen = parts[0].unionByName(parts[1])
     # the chosen rows number 2 * per_class at most
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "_y")
+    rows = rows.agg(F.min_by("text", F.xxhash64("text")).alias("text")).collect()
     rows.sort(key=lambda r: r.doc_id)
     return [r.text or "" for r in rows], np.array([r._y for r in rows], np.float64)
 

@@ -63,14 +63,15 @@ def fit(texts: list[str], toxic: np.ndarray, penalty: float = 1e-5, steps: int =
         return ToxicityModel(np.zeros(FEATURES), 0.0)
     seen = np.zeros(FEATURES, np.int32)
     rows = [ngram_columns(text, seen) for text in texts]
-    columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     n_toxic, n_other = toxic.sum(), len(toxic) - toxic.sum()
-    in_toxic = np.bincount(columns, toxic[owner], FEATURES)
-    in_other = np.bincount(columns, 1 - toxic[owner], FEATURES)
+    in_toxic, in_other = np.zeros(FEATURES), np.zeros(FEATURES)
+    for row, label in zip(rows, toxic):
+        (in_toxic if label else in_other)[row] += 1
     ratio = np.log((in_toxic + 1) / (n_toxic + 2)) - np.log((in_other + 1) / (n_other + 2))
     ratio[np.abs(ratio) < LEAST_RATIO] = 0
-    used = ratio[columns] != 0
-    columns, owner = columns[used], owner[used]
+    # most columns say nothing; without them the texts take little room
+    rows = [row[ratio[row] != 0] for row in rows]
+    columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     share = np.where(toxic == 1, 0.5 / n_toxic, 0.5 / n_other)
     value = ratio[columns]
     w, constant = np.zeros(FEATURES), 0.0
