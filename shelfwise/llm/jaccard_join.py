@@ -37,7 +37,7 @@ ship_by_value(__name__)
 FREQUENT = 500
 BITS = ("bits0", "bits1", "bits2", "bits3")
 #: A set with more shingles also gets a wide bitmap, of so many 64-bit words.
-LARGE, WIDE = 1_000, 64
+LARGE, WIDE = 200, 64
 MEASURED = "doc_id bigint, n bigint, same string, alike bigint, prefix array<bigint>, wide array<bigint>, " + ", ".join(f"{b} bigint" for b in BITS)
 
 
