@@ -242,6 +242,8 @@ def online_factor_updates(spark: SparkSession, data_dir: str, model_id: int = DE
     snapshot = read_interactions(spark, data_dir)
     out = run_folder(spark, "online_factor_updates")
     vec_path = f"{out}/vectors"
+    # an empty first entry, so that there is a table to read also before any batch and after an empty feed
+    spark.createDataFrame([], "side string, id bigint, features array<double>").write.parquet(f"{vec_path}/batch=-1")
 
     def current_vectors(side: str, base: DataFrame, id_col: str, batch_id: int) -> DataFrame:
         base = base.select(F.col(id_col).alias("id"), F.transform("features", lambda x: x.cast("double"))
