@@ -28,15 +28,18 @@ TEXTS_PER_CLASS = 2_000
 DICTIONARY_BYTES = 1 << 17
 #: Blocks are short, so that a text's own repetitions don't drown the dictionary.
 BLOCK_BYTES = 2_048
+#: Labelled texts that tell how an empty one scores.
+SHORTEST = 20
 
 
 @dataclass
 class CompressionModel:
-    """Two dictionaries, and the weights that turn their compressed sizes into a score."""
+    """Two dictionaries, the weights that turn their compressed sizes into a score, and the score of an empty text."""
 
     good: bytes
     bad: bytes
     weights: np.ndarray
+    empty: float = 0.5
 
     def features(self, texts: Iterable[str]) -> np.ndarray:
         """Per text the difference of both sizes over their sum, and the logarithm of the text's share that is left.
@@ -62,14 +65,17 @@ class CompressionModel:
         return np.array(out, np.float64).reshape(-1, 2)
 
     def score(self, texts: Iterable[str]) -> np.ndarray:
-        """The probability that each text is good; one half for an empty text."""
+        """The probability that each text is good. Empty texts compress to nothing and have a learned score of their own."""
         features = self.features(texts)
-        logits = (features @ self.weights[:-1] + self.weights[-1]) * features.any(axis=1)
-        return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
+        logits = features @ self.weights[:-1] + self.weights[-1]
+        return np.where(features.any(axis=1), 1 / (1 + np.exp(-np.clip(logits, -500, 500))), self.empty)
 
 
 def fit(texts: list[str], good: np.ndarray) -> CompressionModel:
-    """Build the dictionaries from one half of the labelled texts and calibrate on the other."""
+    """Build the dictionaries from one half of the labelled texts and calibrate on the other.
+
+    An empty text scores by the labels of the ``SHORTEST`` texts and any that are as short.
+    """
     import zstandard
 
     def dictionary(part: list[str]) -> bytes:
@@ -83,6 +89,11 @@ def fit(texts: list[str], good: np.ndarray) -> CompressionModel:
     model = CompressionModel(
         *[dictionary([t for t, h, y in zip(texts, half, good) if h and y == want]) for want in (1, 0)], np.zeros(3)
     )
+    lengths = np.array([len(t) for t in texts], int)
+    if len(texts):
+        short = lengths <= np.sort(lengths)[:SHORTEST][-1]
+        among_good, among_bad = ((short[good == y].sum() + 0.5) / ((good == y).sum() + 1) for y in (1, 0))
+        model.empty = float(among_good / (among_good + among_bad))
     held = ~half
     model.weights = fit_logistic(model.features([t for t, h in zip(texts, held) if h]), good[held], 1e-7)
     return model

@@ -5,13 +5,17 @@ projection. A vector close to a split goes to both sides, so that near vectors
 seldom part, and many trees make up for those that do. Vectors are compared in
 the leaves they share, in double precision, and close ones are united.
 
-The splits are fitted on a bounded sample; every vector is indexed and compared.
-Equal vectors are compared once. A large leaf is cut into blocks that are
-compared pair by pair, so no task holds more than two blocks.
+The first splits are fitted on a bounded sample of all vectors. Leaves that hold
+many vectors then grow further, each by splits fitted on a sample of its own, so
+the number of leaves follows the number of vectors. A leaf whose vectors are mostly
+close to many others stays whole: splits would part links, and comparing it costs
+in proportion to the links it holds. It is cut into blocks that are compared pair
+by pair, so no task holds more than two blocks. Equal vectors are compared once.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,24 +31,38 @@ from shelfwise.udfs import ship_by_value
 ship_by_value(__name__)
 
 TREES = 14
-#: Vectors that the splits are fitted on, at most.
+#: Vectors that the first splits are fitted on, at most.
 SAMPLE = 20_000
 #: A node of the sample's tree with at most this many vectors is a leaf.
 LEAF = 32
 #: Share of the vectors around each split, on either side, that go both ways.
 SPILL = 0.08
+#: A leaf with more vectors is split further, until about half as many are left.
+MOST = 256
+#: Vectors that the splits of one such leaf are fitted on, on average.
+LEAF_SAMPLE = 512
+#: A node is dense, and stays whole, if more than this share of its pairs are close.
+DENSE = 0.05
 #: Vectors of one leaf that are compared with one another at a time.
 BLOCK = 1_500
+#: Vectors of one leaf that one task splits, on average.
+SPLIT_ROWS = 100_000
+#: Leaves of one splitting are numbered below this; each further one appends as many places.
+FIRST_LEAVES, LEAVES = 1 << 20, 1 << 10
 
 
 @dataclass
 class Forest:
-    """Split nodes of all trees: direction, lower and upper bound of the overlap, and children (leaves are negative)."""
+    """Split nodes of all trees: direction, lower and upper bound of the overlap, and children.
+
+    Children below 0 are leaves: -1 and down in their order. ``dense`` tells which leaves are to stay whole.
+    """
 
     directions: np.ndarray
     bounds: np.ndarray
     children: np.ndarray
     roots: list[int]
+    dense: np.ndarray
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and leaf numbers, several for each row."""
@@ -64,31 +82,40 @@ class Forest:
             todo += [(left, members[at <= high]), (right, members[at >= low])]
         return np.concatenate(rows), np.concatenate(found)
 
+    def named(self, leaves: np.ndarray, parent: int) -> np.ndarray:
+        """Numbers that no leaf of another splitting has; those of dense leaves are negative."""
+        return np.where(self.dense[leaves], -1, 1) * (parent + leaves)
+
 
-def grow_forest(sample: np.ndarray, trees: int = TREES, seed: int = 7) -> Forest:
-    """Fit the splits of all trees on unit vectors."""
+def grow_forest(sample: np.ndarray, trees: int = TREES, seed: int = 7, leaf: float = LEAF, least: float = 0.9) -> Forest:
+    """Fit the splits of all trees on unit vectors in random order."""
     random = np.random.default_rng(seed)
-    directions, bounds, children, leaves = [], [], [], 0
+    directions, bounds, children, dense = [], [], [], []
 
     def grow(members: np.ndarray) -> int:
-        nonlocal leaves
-        if len(members) > LEAF:
+        whole = False
+        if len(members) > leaf:
+            some = sample[members[:128]]
+            whole = (some @ some.T >= least).sum() - len(some) > DENSE * len(some) * (len(some) - 1)
             direction = random.standard_normal(sample.shape[1])
             at = sample[members] @ direction
             low, middle, high = np.quantile(at, [0.5 - SPILL, 0.5, 0.5 + SPILL])
-            if at.min() < middle < at.max():
+            if not whole and at.min() < middle < at.max():
                 node = len(directions)
                 directions.append(direction)
                 bounds.append((low, high))
                 children.append(None)
                 children[node] = (grow(members[at <= middle]), grow(members[at > middle]))
                 return node
-        leaves += 1
-        return -leaves
+            whole = True
+        dense.append(whole)
+        return -len(dense)
 
     roots = [grow(np.arange(len(sample))) for _ in range(trees)]
     shape = (len(directions), sample.shape[1])
-    return Forest(np.array(directions).reshape(shape), np.array(bounds).reshape(-1, 2), np.array(children, int).reshape(-1, 2), roots)
+    return Forest(
+        np.array(directions).reshape(shape), np.array(bounds).reshape(-1, 2), np.array(children, int).reshape(-1, 2), roots, np.array(dense, bool)
+    )
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -123,47 +150,108 @@ def close_pairs(vectors: np.ndarray, leaves: list[np.ndarray], leaf: int, least:
     return close
 
 
+def split_leaves(places: DataFrame, units: DataFrame, large: DataFrame, least: float) -> DataFrame:
+    """The places (``unit``, ``leaf``) of all vectors in the ``large`` leaves (``leaf``, ``count``) after further splits.
+
+    A leaf's splits are fitted on a sample of it, and its vectors then stream past
+    them; those of a very large leaf do so in several tasks.
+    """
+    members = places.join(large, "leaf").join(units.select("unit", "embedding"), "unit")
+    members = members.withColumn("part", F.pmod(F.xxhash64("unit"), F.ceil(F.col("count") / SPLIT_ROWS)))
+    members = keep(members, "vector_members")
+    kind = units.schema["embedding"].dataType.simpleString()
+    draw = F.pmod(F.xxhash64("leaf", "unit"), F.lit(1 << 30)) / float(1 << 30)
+
+    def grow(key: tuple, group: pa.Table) -> pa.Table:
+        leaf, count = (x.as_py() for x in key)
+        vectors = unit(as_matrix(group.sort_by("unit").combine_chunks()["embedding"].chunk(0)))
+        vectors = np.random.default_rng(leaf).permutation(vectors)[: LEAVES - 1]
+        tree = grow_forest(vectors, 1, leaf, max(8, MOST / 2 * len(vectors) / count), least)
+        return pa.table({"leaf": [leaf], "count": [count], "tree": pa.array([pickle.dumps(vars(tree))], pa.binary())})
+
+    trees = members.filter(draw * F.col("count") < LEAF_SAMPLE).select("leaf", "count", "unit", "embedding")
+    trees = trees.groupBy("leaf", "count").applyInArrow(grow, "leaf bigint, count bigint, tree binary")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("count") / SPLIT_ROWS) - 1))
+    trees = trees.select("leaf", parts.alias("part"), F.lit(None).cast("bigint").alias("unit"), F.lit(None).cast(kind).alias("embedding"), "tree")
+    rows = members.select("leaf", "part", "unit", "embedding", F.lit(None).cast("binary").alias("tree")).unionByName(trees)
+    # the tree of a leaf comes first, since nulls do
+    rows = rows.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "unit")
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            leaves, is_tree = batch["leaf"].to_numpy(), batch["tree"].is_valid().to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(is_tree)
+            for start, end in zip([0, *starts], [*starts, batch.num_rows]):
+                if start < end and is_tree[start]:
+                    tree, start = Forest(**pickle.loads(batch["tree"][start].as_py())), start + 1
+                if start < end:
+                    part = batch.slice(start, end - start)
+                    at, found = tree.leaves(unit(as_matrix(part["embedding"])))
+                    names = tree.named(found, int(leaves[start]) * LEAVES)
+                    yield pa.RecordBatch.from_arrays([part["unit"].take(pa.array(at)), pa.array(names)], names=["unit", "leaf"])
+
+    return rows.mapInArrow(placed, "unit bigint, leaf bigint")
+
+
+def place_vectors(units: DataFrame, least: float = 0.9) -> DataFrame:
+    """The leaves of all ``units`` (unit, embedding), as a kept table of ``unit`` and ``leaf``.
+
+    Vectors of one length have trees of their own; those of a rare length share one leaf.
+    """
+    sizes = units.groupBy(F.size("embedding").alias("d")).count().filter(F.col("count") > BLOCK)
+    forests, first = {}, FIRST_LEAVES
+    for d in sorted(r.d for r in sizes.collect()):
+        sample = units.filter(F.size("embedding") == d).orderBy(F.xxhash64("unit")).limit(SAMPLE).select("embedding").toArrow()
+        forest = grow_forest(unit(as_matrix(sample["embedding"].combine_chunks())), least=least)
+        forests[d] = (vars(forest), first)
+        first += len(forest.dense)
+    shared = units.sparkSession.sparkContext.broadcast(forests)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forests = {d: (Forest(**parts), first) for d, (parts, first) in shared.value.items()}
+        for batch in batches:
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for d in np.unique(lengths).tolist():
+                part = batch.filter(pa.array(lengths == d))
+                if d in forests:
+                    forest, first = forests[d]
+                    rows, found = forest.leaves(unit(as_matrix(part["embedding"])))
+                    rows, names = part["unit"].take(pa.array(rows)), forest.named(found, first)
+                else:
+                    rows, names = part["unit"], np.full(part.num_rows, -(1 << 62) - d)
+                yield pa.RecordBatch.from_arrays([rows, pa.array(names, pa.int64())], names=["unit", "leaf"])
+
+    places = keep(units.select("unit", "embedding").mapInArrow(placed, "unit bigint, leaf bigint"), "vector_places")
+    while True:
+        large = places.filter("leaf > 0").groupBy("leaf").count().filter(F.col("count") > MOST)
+        large = keep(large, "vector_large_leaves")
+        if large.isEmpty():
+            return places
+        split = split_leaves(places, units, large, least)
+        places = keep(places.join(large, "leaf", "left_anti").select("unit", "leaf").unionByName(split), "vector_places", instead_of=places)
+
+
 def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """Per row of ``vectors`` (vec_id, embedding) its number of links, its component and whether it stays.
 
-    Two rows link if the cosine of their embeddings is ``least`` or more. Null
-    and zero vectors, vectors with null or non-finite components, and vectors
-    of another length than most link with nothing. Rows with a null id are no
-    partners of others. Of each component the smallest id is kept.
+    Two rows link if their embeddings have one length and a cosine of ``least`` or
+    more. Null and zero vectors and vectors with null or non-finite components
+    link with nothing. Rows with a null id are no partners of others. Of each
+    component the smallest id is kept.
     """
-    spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = (F.size("embedding") > 0) & finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
     usable = F.coalesce(usable, F.lit(False))
     table = vectors.select("vec_id", "embedding")
     good = table.filter(usable)
-    length = good.groupBy(F.size("embedding").alias("_d")).count().orderBy(F.desc("count"), "_d").head()
-    alone = (F.col("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if length is None:
-        return table.select(*alone, F.lit(True).alias("kept"))
-    usable = usable & (F.size("embedding") == length["_d"])
-    good = table.filter(usable)
     units = good.groupBy("embedding").agg(F.min("vec_id").alias("unit"), F.count("*").alias("copies"))
     units = keep(units, "vector_units")
-    sample = units.orderBy(F.xxhash64("unit")).limit(SAMPLE).select("embedding").toArrow()
-    shared = spark.sparkContext.broadcast(vars(grow_forest(unit(as_matrix(sample["embedding"].combine_chunks())))))
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = Forest(**shared.value)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows, leaves = forest.leaves(unit(as_matrix(batch.column(2))))
-            order = np.lexsort((leaves, rows))
-            ends = np.searchsorted(rows[order], np.arange(batch.num_rows + 1))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaves[order], pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["unit", "copies", "embedding", "leaves"])
-
-    kind = units.schema["embedding"].dataType.simpleString()
-    indexed = units.select("unit", "copies", "embedding").mapInArrow(
-        placed, f"unit bigint, copies bigint, embedding {kind}, leaves array<int>"
-    )
-    indexed = keep(indexed, "vector_leaves")
+    places = place_vectors(units, least)
+    indexed = units.join(places.groupBy("unit").agg(F.sort_array(F.collect_list("leaf")).alias("leaves")), "unit")
+    indexed = keep(indexed.select("unit", "copies", "embedding", "leaves"), "vector_leaves", instead_of=places)
     sizes = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().filter("count > 1")
     sizes = sizes.select("leaf", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     members = indexed.withColumn("leaf", F.explode("leaves")).join(sizes, "leaf")
@@ -204,7 +292,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         F.coalesce("component", "unit").alias("component_id"),
     )
     linked = good.join(result, "embedding").select("vec_id", "n_links", "component_id")
-    alone = table.filter(~usable).select(*alone)
+    alone = table.filter(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 

@@ -179,6 +179,29 @@ def test_forest_finds_close_vectors(spark):
     assert (found.n_links[401:] == 0).all() and found.kept[401:].all() and found.component_id[400] == 0
 
 
+def test_forest_grows_with_the_vectors_and_spares_dense_groups(spark):
+    """One vector in four belongs to one tight group; pairs and vectors of two other lengths lie among the rest."""
+    r = np.random.default_rng(5)
+    base = r.standard_normal((6_000, 24))
+    vectors = np.concatenate([base, base[:400] + 0.05 * r.standard_normal((400, 24)), base[0] + 0.1 * r.standard_normal((2_000, 24))])
+    short, shorter = r.standard_normal((2_000, 8)), [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0]]
+    rows = list(enumerate([*vectors.tolist(), *short.tolist(), *shorter]))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = tree_forest.link_vectors(table).toPandas().set_index("vec_id").sort_index()
+    links = []
+    for part in (vectors, short, np.array(shorter)):
+        unit = tree_forest.unit(part)
+        links += ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert (found.n_links <= links).all()
+    for part in (slice(0, 6_400), slice(6_400, 8_400), slice(8_400, 10_403)):
+        assert found.n_links.iloc[part].sum() >= 0.97 * sum(links[part])
+    assert found.n_links.iloc[-3:].tolist() == [1, 1, 0]
+
+    places = tree_forest.place_vectors(table.withColumnRenamed("vec_id", "unit"))
+    sizes = places.groupBy("leaf").count().toPandas()
+    assert sizes["count"][sizes.leaf > 0].max() <= tree_forest.MOST
+
+
 def test_rules_reject_symbols_and_repetition(spark, docs, empty):
     clean = [(i, words(i, 60).replace(" m", ". M"), None, 0) for i in range(100, 180)]
     # made-up junk: a symbol behind every word, and one line again and again
@@ -203,6 +226,15 @@ def test_classifiers_tell_unseen_texts_apart(module):
     assert 0 <= model.score([""])[0] <= 1
 
 
+def test_empty_texts_score_as_their_labels_say():
+    texts = [words(i, 80) for i in range(200)] + [""] * 30
+    labels = np.arange(200) % 2.0
+    for label in (0.0, 1.0):
+        model = compression.fit(texts, np.append(labels, [label] * 30))
+        assert (model.score(["", texts[0], ""])[[0, 2]] > 0.9).tolist() == [label == 1] * 2
+        assert model.score([""])[0] > 0.9 or model.score([""])[0] < 0.1
+
+
 def test_mix_reaches_its_targets(spark, docs, empty):
     texts = [(i, words(i, 40) + (" äöü" * 20 if i % 4 == 0 else ""), None, 0) for i in range(200)]
     known = spark.createDataFrame([(i, "umlauts" if i % 4 == 0 else "plain") for i in range(0, 100)], "doc_id long, domain string")
