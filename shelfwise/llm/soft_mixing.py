@@ -5,14 +5,15 @@
    characters, in steps (a *profile*), so equal profiles have equal probabilities.
 2. Every document gets a rate: how often it should occur in the mix. The rates
    are the nonnegative least-squares solution that brings the expected tokens of
-   each domain to its target. Projected gradient steps find them: one aggregation
-   adds up the tokens of each domain under the present rates, and each rate then
+   each domain to its target. Projected gradient steps find them: each rate
    moves against the errors of its document's domains, but never below zero.
    Documents with one profile share one rate, so the steps run over profiles.
 
-The rates lie nowhere between steps. Each follows from its own domain
-probabilities and the domains' errors in the steps so far, a few numbers for each
-step, which the next aggregation applies again.
+One aggregation adds up the tokens of each domain under the present rates, and how
+they respond to a change of rates. From these few numbers the errors of many steps
+follow, so that the profiles take them all in one pass. Rates that reach zero or leave
+it on the way make the later errors inexact: the next aggregation corrects them, and
+if the fit got worse, the pass is repeated with fewer steps.
 
 Only column expressions and aggregates touch the tables.
 """
@@ -29,7 +30,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import keep, read
+from shelfwise.llm.tables import drop, keep, read
 
 logger = logging.getLogger(__name__)
 
@@ -41,10 +42,10 @@ UNGROUPED = "".join(c for c in ascii_lowercase + " \n" if c not in "".join(GROUP
 STEPS = (0.0, 0.002, 0.01, 0.03, 0.1, 0.3)
 #: The fit is done when no rate would move by more than this share of the mean rate.
 TOLERANCE = 1e-5
-#: Gradient steps end by themselves; this only guards against endless ones.
-MOST_STEPS = 1_000
-#: After so many steps the rates are written, and the errors before them forgotten.
-REMEMBERED_STEPS = 60
+#: Gradient steps between two passes over the profiles, at most.
+STEPS_AHEAD = 256
+#: The passes end by themselves; this only guards against endless ones.
+MOST_PASSES = 1_000
 #: How strongly rates are drawn to the mean rate, against the domains' relative errors.
 RIDGE = 1e-3
 
@@ -137,43 +138,96 @@ def fit_rates(measured: DataFrame, model: DomainModel, targets: dict[str, float]
         return cells.withColumn("rate", F.lit(1.0))
     shares = [w / sum(weights) for w in weights]
     size = tokens if tokens is not None else max(float(n) / share for n, share in zip(there, shares) if share)
-    even, wanted, scale = size / everything, np.array(shares) * size, np.maximum(there, 1.0)
+    even, wanted, scale = size / everything, np.array(shares) * size, np.maximum(there, 1e-9)
+    rates = keep(cells.withColumn("rate", F.lit(even)).withColumn("moved", F.lit(0.0)), "mixing_rates", instead_of=cells)
+    found, _ = responses(rates, even)
+    ahead = STEPS_AHEAD
+    for _ in range(MOST_PASSES):
+        steps = steps_ahead(found, wanted, scale, even, ahead)
+        tried = keep(take_steps(rates, steps, even), "mixing_rates")
+        next_found, moved = responses(tried, even)
+        if moved <= TOLERANCE * even:
+            drop(tried)
+            break
+        if ahead > 1 and misfit(next_found, wanted, scale, even) > misfit(found, wanted, scale, even):
+            drop(tried)  # too many rates reached zero, or left it, on the way
+            ahead = max(1, ahead // 4)
+            continue
+        drop(rates)
+        rates, found, ahead = tried, next_found, min(STEPS_AHEAD, 2 * ahead)
+    for domain, tokens_now, target in zip(model.domains, totals(found, even), wanted):
+        logger.info("%s: %.0f tokens in the mix, %.0f wanted", domain, tokens_now, target)
+    return rates.drop("moved")
+
+
+def responses(rates: DataFrame, even: float) -> tuple[np.ndarray, float]:
+    """What the driver needs to know of all profiles, and the largest ``moved``.
+
+    The first is a square table over the domains, the distance from the mean rate
+    and 1: for each two of them, their products summed over the tokens whose rate
+    isn't zero. So it also says how the domains' tokens respond to each step.
+    """
+    values = F.concat("domains", F.array(F.col("rate") - even, F.lit(1.0)))
+    n = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+    rows = rates.select(n.alias("n"), "moved", values.alias("values")).select("*", F.posexplode("values").alias("i", "x"))
+    rows = rows.select("n", "moved", "i", "x", F.posexplode("values").alias("j", "y"))
+    sums = rows.groupBy("i", "j").agg(F.sum(F.col("n") * F.col("x") * F.col("y")).alias("sum"), F.max("moved").alias("moved")).collect()
+    table = np.zeros((max(r.i for r in sums) + 1,) * 2)
+    for r in sums:
+        table[r.i, r.j] = r.sum
+    return table, max(r.moved for r in sums)
 
-    # the rates, where the next gradient is taken (ahead of them by some momentum), the last move, and whether it turned back
-    state = "struct<rate:double,ahead:double,moved:double,turned:double>"
-    stored = cells
-    cells = cells.withColumn("_start", F.struct(*[F.lit(x).alias(n) for n, x in (("rate", even), ("ahead", even), ("moved", even), ("turned", 0.0))]).cast(state))
 
-    def move(s: Column, step: Column) -> Column:
-        """One step: the errors of all domains, and at the end the momentum."""
-        pull = F.aggregate(F.zip_with("domains", F.slice(step, 1, len(there)), lambda p, e: p * e), F.lit(0.0), lambda a, b: a + b)
-        slope = pull + RIDGE * (s["ahead"] - even)
-        new = F.greatest(F.lit(0.0), s["ahead"] - slope / (1 + RIDGE))  # no curvature exceeds 1 + RIDGE
-        onward = new - s["rate"]
-        return F.struct(new.alias("rate"), (new + F.element_at(step, -1) * onward).alias("ahead"), F.abs(new - s["ahead"]).alias("moved"), ((s["ahead"] - new) * onward).alias("turned"))
-
-    def after(table: DataFrame, steps: list[list[float]]) -> DataFrame:
-        if not steps:
-            return table.withColumn("_state", F.col("_start"))
-        applied = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
-        return table.withColumn("_state", F.aggregate(applied, F.col("_start"), move))
-
-    steps, weight = [], 1.0
-    for _ in range(MOST_STEPS):
-        there_now = [F.sum(n * F.get("domains", F.lit(d)) * F.col("_state.ahead")) for d in among]
-        *now, moved, turned = after(cells, steps).agg(*there_now, F.max("_state.moved"), F.sum(n * F.col("_state.turned"))).head()
-        if moved <= TOLERANCE * even:
+def totals(found: np.ndarray, even: float) -> np.ndarray:
+    """The tokens of each domain under the present rates."""
+    return even * found[:-2, -1] + found[:-2, -2]
+
+
+def misfit(found: np.ndarray, wanted: np.ndarray, scale: np.ndarray, even: float) -> float:
+    """What the fit makes small: the domains' squared errors, and the squared distances from the mean rate."""
+    at_zero = scale.sum() - found[-1, -1]
+    return float(((totals(found, even) - wanted) ** 2 / scale).sum() + RIDGE * (found[-2, -2] + at_zero * even**2))
+
+
+def steps_ahead(found: np.ndarray, wanted: np.ndarray, scale: np.ndarray, even: float, most: int) -> list[list[float]]:
+    """The next gradient steps: for each, the errors of all domains, and at the end the momentum.
+
+    The errors of the first are exact, those of the others hold as long as the same rates are zero.
+    """
+    there, products = found[:-2, -1], found[:-1, :-1]
+    # a rate's distance from the mean, as weights of its domain probabilities and of its present distance
+    now = ahead = np.eye(len(products))[-1]
+    weight, steps = 1.0, []
+    while len(steps) < most:
+        errors = (even * there + products[:-1] @ ahead - wanted) / scale
+        new = (ahead - np.append(errors, 0.0)) / (1 + RIDGE)  # no curvature exceeds 1 + RIDGE
+        back, onward = ahead - new, new - now
+        before = 1.0 if back @ products @ onward > 0 else weight  # the momentum led astray: start it anew
+        weight = (1 + sqrt(1 + 4 * before**2)) / 2
+        steps.append([*errors.tolist(), (before - 1) / weight])
+        now, ahead = new, new + steps[-1][-1] * onward
+        if back @ products @ back <= (TOLERANCE * even / 1000) ** 2 * found[-1, -1]:
             break
-        weight = 1.0 if turned > 0 else weight  # the momentum led astray: start it anew
-        before, weight = weight, (1 + sqrt(1 + 4 * weight**2)) / 2
-        steps.append([*((np.array(now) - wanted) / scale).tolist(), (before - 1) / weight])
-        if len(steps) == REMEMBERED_STEPS:
-            moved_on = after(cells, steps).withColumn("_start", F.col("_state")).drop("_state")
-            cells = stored = keep(moved_on, "mixing_profiles", instead_of=stored)
-            steps = []
-    for domain, found, target in zip(model.domains, now, wanted):
-        logger.info("%s: %.0f tokens in the mix, %.0f wanted", domain, found, target)
-    return after(cells, steps).withColumn("rate", F.col("_state.rate")).drop("_start", "_state")
+    return steps
+
+
+def take_steps(rates: DataFrame, steps: list[list[float]], even: float) -> DataFrame:
+    """The rates after these steps, none of which goes below zero. ``moved`` is how far the first one alone would go."""
+
+    def moved_to(ahead: Column, step: Column) -> Column:
+        pull = F.aggregate(F.zip_with("domains", F.slice(step, 1, F.size("domains")), lambda p, e: p * e), F.lit(0.0), lambda a, b: a + b)
+        return F.greatest(F.lit(0.0), ahead - (pull + RIDGE * (ahead - even)) / (1 + RIDGE))
+
+    def move(s: Column, step: Column) -> Column:
+        new = moved_to(s["ahead"], step)
+        return F.struct(new.alias("rate"), (new + F.element_at(step, -1) * (new - s["rate"])).alias("ahead"))
+
+    applied = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+    start = F.struct(F.col("rate"), F.col("rate").alias("ahead"))
+    return rates.select(
+        "profile", "n_tokens", "domains", F.aggregate(applied, start, move)["rate"].alias("rate"),
+        F.abs(moved_to(F.col("rate"), F.element_at(applied, 1)) - F.col("rate")).alias("moved"),
+    )
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:

@@ -326,7 +326,7 @@ def test_long_texts_need_variety_too(spark):
 
 
 def test_rates_solve_the_nonnegative_least_squares(spark, monkeypatch):
-    monkeypatch.setattr(soft_mixing, "REMEMBERED_STEPS", 7)  # rates are written on the way
+    monkeypatch.setattr(soft_mixing, "STEPS_AHEAD", 50)  # several passes
     r = np.random.default_rng(8)
     # made-up posteriors of three domains that overlap much, and targets that only rates of zero can meet
     table = r.dirichlet([0.7] * 3, 6)
