@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_lists, assert_same_rows, rows_of_duck, rows_of_spark
-from shelfwise.plans import evaluation, preparation, quality, retrieval, scoring, training
+from shelfwise.plans import evaluation, preparation, quality, retrieval, scoring, serving, training
 
 CASES = {
     "filter_read": (preparation.filter_read, preparation.FILTER_READ_SQL),
@@ -33,6 +33,7 @@ CASES = {
     "popular_books": (evaluation.popular_books, evaluation.POPULAR_BOOKS_SQL),
     "popularity_baseline": (evaluation.popularity_baseline, evaluation.POPULARITY_BASELINE_SQL),
     "per_reader_metrics": (evaluation.per_reader_metrics, evaluation.PER_READER_METRICS_SQL),
+    "book_exposure": (serving.book_exposure, serving.BOOK_EXPOSURE_SQL),
     "recommend_unseen": (retrieval.recommend_unseen, retrieval.RECOMMEND_UNSEEN_SQL),
 }
 
