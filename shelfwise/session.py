@@ -33,7 +33,6 @@ def shared_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder for its tables"
             )
         root = tempfile.mkdtemp(prefix="shelfwise-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
