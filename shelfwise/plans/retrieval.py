@@ -16,11 +16,12 @@ def _with_model(df: DataFrame, model_id: int) -> DataFrame:
 
 
 def exact_lists(readers: DataFrame, books: DataFrame, model_id: int, k: int,
-                exclude: DataFrame | None = None) -> DataFrame:
-    """Top-k lists (user_id, recommendations) of the given readers under one version."""
+                exclude: DataFrame | None = None, carry: list[str] | None = None) -> DataFrame:
+    """Top-k lists (user_id, recommendations) of the given readers under one version, with their columns in ``carry``."""
     ex = _with_model(exclude, model_id) if exclude is not None else None
-    out = topk.top_k(_with_model(readers, model_id), _with_model(books, model_id), k, ["model_id"], exclude=ex)
-    return out.select("user_id", "recommendations")
+    out = topk.top_k(_with_model(readers, model_id), _with_model(books, model_id), k, ["model_id"], exclude=ex,
+                     carry=carry)
+    return out.select("user_id", "recommendations", *(carry or []))
 
 
 def recommend_all_readers(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL,
