@@ -41,3 +41,21 @@ def test_full_probe_search_equals_exact(spark, sf001):
               for r in index.recommend_approx(spark, sf001, probes=64).collect()}
     exact = {r.user_id: [x.book_id for x in r.recommendations] for r in recommend_all_readers(spark, sf001).collect()}
     assert approx == exact
+
+
+def test_retrieval_comparison_writes_scores_not_lists(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(index, "run_folder", lambda spark, job: str(tmp_path / job))
+    recall = {r.method: r.recall for r in index.compare_retrieval(spark, sf001).collect()}
+    assert recall["exact"] == 1 and 0.9 <= recall["approx"] <= 1
+    for table in ("exact", "both"):
+        written = spark.read.parquet(str(tmp_path / "compare_retrieval" / table))
+        # the longest arrays are hits and the reader's own books, far fewer than the 500 books of a list
+        arrays = [F.max(F.size(name)) for name, kind in written.dtypes if kind.startswith("array")]
+        assert max(written.select(*arrays).first()) < 400
+
+
+def test_last_exact_entry_tells_what_both_lists_share(spark):
+    lists = spark.sql("""SELECT array(named_struct('book_id', 4L, 'score', 2D), named_struct('book_id', 1L, 'score', 1D + 1e-15D),
+        named_struct('book_id', 7L, 'score', 1D), named_struct('book_id', 2L, 'score', 0.5D)) AS recommendations,
+        named_struct('book_id', 3L, 'score', 1D) AS last""")
+    assert lists.select(index.ranked_up_to("recommendations", "last")).first()[0] == 2
