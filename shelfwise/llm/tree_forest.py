@@ -5,6 +5,10 @@ projection. A vector close to a split goes to both sides, so that near vectors
 seldom part, and many trees make up for those that do. Vectors are compared in
 the leaves they share, in double precision, and close ones are united.
 
+A vector lies in many leaves, so what travels to them is a short code, a byte for
+each component. A code says how far it may be off, which tells for certain where a
+vector has no close one. Whole vectors go only to the leaves that are left.
+
 The first splits are fitted on a bounded sample of all vectors. Leaves that hold
 many vectors then grow further, each by splits fitted on a sample of its own, so
 the number of leaves follows the number of vectors. A leaf whose vectors are mostly
@@ -129,14 +133,51 @@ def as_matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def close_pairs(vectors: np.ndarray, leaves: list[np.ndarray], leaf: int, least: float) -> np.ndarray:
-    """Which rows are close and share no leaf before this one, where they would have been found already."""
+def pack(vectors: np.ndarray) -> np.ndarray:
+    """A code for each vector: how far the code's direction is off at most (4 bytes), and a byte for each component."""
+    vectors = unit(vectors)
+    steps = np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+    off = np.linalg.norm(vectors - unit(steps), axis=1) + 1e-6 + 1e-7 * vectors.shape[1]  # room for single precision
+    return np.hstack([off.astype(np.float32)[:, None].view(np.int8), steps])
+
+
+def unpack(codes: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vectors of codes of one length, and how far each is off at most."""
+    rows = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1)
+    return unit(rows[:, 4:]), rows[:, :4].copy().view(np.float32)[:, 0]
+
+
+def pack_vectors(units: DataFrame) -> DataFrame:
+    """``unit`` and ``code`` of all ``units`` (unit, embedding)."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["embedding"].value_lengths().to_numpy()
+            for d in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == d))
+                codes = pa.array([row.tobytes() for row in pack(as_matrix(part["embedding"]))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["unit"], codes], names=["unit", "code"])
+
+    return units.select("unit", "embedding").mapInArrow(packed, "unit bigint, code binary")
+
+
+def maybe_close(codes: pa.ChunkedArray, least: float) -> np.ndarray:
+    """Which rows may have a close one among the others; those that have one always do."""
+    vectors, off = unpack(codes)
+    vectors = vectors.astype(np.float32)
+    most = vectors @ vectors.T + off[:, None] + off
+    np.fill_diagonal(most, -1)
+    return (most >= least).any(axis=1)
+
+
+def close_pairs(vectors: np.ndarray, earlier: list[np.ndarray], least: float) -> np.ndarray:
+    """Which rows are close and share none of their ``earlier`` leaves, where they would have been found already."""
     close = vectors @ vectors.T >= least
     np.fill_diagonal(close, False)
     some = np.flatnonzero(close.any(axis=1))
     if not len(some):
         return close
-    earlier = [leaves[i][leaves[i] < leaf] for i in some]
+    earlier = [earlier[i] for i in some]
     owner = np.repeat(np.arange(len(some)), [len(x) for x in earlier])
     names, column, sizes = np.unique(np.concatenate(earlier), return_inverse=True, return_counts=True)
     shared = sizes[column] > 1
@@ -150,30 +191,28 @@ def close_pairs(vectors: np.ndarray, leaves: list[np.ndarray], leaf: int, least:
     return close
 
 
-def split_leaves(places: DataFrame, units: DataFrame, large: DataFrame, least: float) -> DataFrame:
+def split_leaves(places: DataFrame, codes: DataFrame, large: DataFrame, least: float) -> DataFrame:
     """The places (``unit``, ``leaf``) of all vectors in the ``large`` leaves (``leaf``, ``count``) after further splits.
 
     A leaf's splits are fitted on a sample of it, and its vectors then stream past
     them; those of a very large leaf do so in several tasks.
     """
-    members = places.join(large, "leaf").join(units.select("unit", "embedding"), "unit")
-    members = members.withColumn("part", F.pmod(F.xxhash64("unit"), F.ceil(F.col("count") / SPLIT_ROWS)))
-    members = keep(members, "vector_members")
-    kind = units.schema["embedding"].dataType.simpleString()
+    members = places.join(large, "leaf")
     draw = F.pmod(F.xxhash64("leaf", "unit"), F.lit(1 << 30)) / float(1 << 30)
 
     def grow(key: tuple, group: pa.Table) -> pa.Table:
         leaf, count = (x.as_py() for x in key)
-        vectors = unit(as_matrix(group.sort_by("unit").combine_chunks()["embedding"].chunk(0)))
+        vectors, _ = unpack(group.sort_by("unit")["code"])
         vectors = np.random.default_rng(leaf).permutation(vectors)[: LEAVES - 1]
         tree = grow_forest(vectors, 1, leaf, max(8, MOST / 2 * len(vectors) / count), least)
         return pa.table({"leaf": [leaf], "count": [count], "tree": pa.array([pickle.dumps(vars(tree))], pa.binary())})
 
-    trees = members.filter(draw * F.col("count") < LEAF_SAMPLE).select("leaf", "count", "unit", "embedding")
+    trees = members.filter(draw * F.col("count") < LEAF_SAMPLE).join(codes, "unit").select("leaf", "count", "unit", "code")
     trees = trees.groupBy("leaf", "count").applyInArrow(grow, "leaf bigint, count bigint, tree binary")
     parts = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("count") / SPLIT_ROWS) - 1))
-    trees = trees.select("leaf", parts.alias("part"), F.lit(None).cast("bigint").alias("unit"), F.lit(None).cast(kind).alias("embedding"), "tree")
-    rows = members.select("leaf", "part", "unit", "embedding", F.lit(None).cast("binary").alias("tree")).unionByName(trees)
+    trees = trees.select("leaf", parts.alias("part"), F.lit(None).cast("bigint").alias("unit"), F.lit(None).cast("binary").alias("code"), "tree")
+    part = F.pmod(F.xxhash64("unit"), F.ceil(F.col("count") / SPLIT_ROWS)).alias("part")
+    rows = members.join(codes, "unit").select("leaf", part, "unit", "code", F.lit(None).cast("binary").alias("tree")).unionByName(trees)
     # the tree of a leaf comes first, since nulls do
     rows = rows.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "unit")
 
@@ -189,7 +228,7 @@ def split_leaves(places: DataFrame, units: DataFrame, large: DataFrame, least: f
                     tree, start = Forest(**pickle.loads(batch["tree"][start].as_py())), start + 1
                 if start < end:
                     part = batch.slice(start, end - start)
-                    at, found = tree.leaves(unit(as_matrix(part["embedding"])))
+                    at, found = tree.leaves(unpack(part["code"])[0])
                     names = tree.named(found, int(leaves[start]) * LEAVES)
                     yield pa.RecordBatch.from_arrays([part["unit"].take(pa.array(at)), pa.array(names)], names=["unit", "leaf"])
 
@@ -225,12 +264,13 @@ def place_vectors(units: DataFrame, least: float = 0.9) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows, pa.array(names, pa.int64())], names=["unit", "leaf"])
 
     places = keep(units.select("unit", "embedding").mapInArrow(placed, "unit bigint, leaf bigint"), "vector_places")
+    codes = pack_vectors(units)
     while True:
         large = places.filter("leaf > 0").groupBy("leaf").count().filter(F.col("count") > MOST)
         large = keep(large, "vector_large_leaves")
         if large.isEmpty():
             return places
-        split = split_leaves(places, units, large, least)
+        split = split_leaves(places, codes, large, least)
         places = keep(places.join(large, "leaf", "left_anti").select("unit", "leaf").unionByName(split), "vector_places", instead_of=places)
 
 
@@ -250,21 +290,31 @@ def link_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     units = good.groupBy("embedding").agg(F.min("vec_id").alias("unit"), F.count("*").alias("copies"))
     units = keep(units, "vector_units")
     places = place_vectors(units, least)
+
+    def partners(key: tuple, group: pa.Table) -> pa.Table:
+        return group.select(["unit", "leaf"]).filter(pa.array(maybe_close(group["code"], least)))
+
+    near = places.filter("leaf > 0").join(pack_vectors(units), "unit").select("leaf", "unit", "code")
+    near = near.groupBy("leaf").applyInArrow(partners, "unit bigint, leaf bigint")
+    places = keep(near.unionByName(places.filter("leaf < 0")), "vector_partners", instead_of=places)
     indexed = units.join(places.groupBy("unit").agg(F.sort_array(F.collect_list("leaf")).alias("leaves")), "unit")
     indexed = keep(indexed.select("unit", "copies", "embedding", "leaves"), "vector_leaves", instead_of=places)
     sizes = indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().filter("count > 1")
     sizes = sizes.select("leaf", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     members = indexed.withColumn("leaf", F.explode("leaves")).join(sizes, "leaf")
+    # only earlier leaves tell whether a pair was found before
+    members = members.withColumn("leaves", F.filter("leaves", lambda x: x < F.col("leaf")))
     members = members.withColumn("block", F.pmod(F.xxhash64("unit"), "blocks").cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
-        leaf, i, j = (x.as_py() for x in key)
+        _, i, j = (x.as_py() for x in key)
         group = group.combine_chunks()
         ids, copies = group["unit"].to_numpy(), group["copies"].to_numpy()
-        leaves = [np.array(x.as_py()) for x in group["leaves"]]
-        close = close_pairs(unit(as_matrix(group["embedding"].chunk(0))), leaves, leaf, least)
+        earlier = group["leaves"].chunk(0)
+        earlier = np.split(earlier.flatten().to_numpy(), np.cumsum(earlier.value_lengths().to_numpy())[:-1])
+        close = close_pairs(unit(as_matrix(group["embedding"].chunk(0))), earlier, least)
         if i != j:  # pairs within a block are compared on their own
             block = group["block"].to_numpy()
             close &= block[:, None] != block[None, :]

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,6 +203,22 @@ def test_forest_grows_with_the_vectors_and_spares_dense_groups(spark):
     assert sizes["count"][sizes.leaf > 0].max() <= tree_forest.MOST
 
 
+@pytest.mark.parametrize("d", [1, 2, 64, 768])
+def test_short_codes_rule_out_only_vectors_without_a_close_one(d):
+    r = np.random.default_rng(d)
+    vectors = r.standard_normal((300, d)) * np.exp(r.standard_normal((300, d)))
+    vectors[:40] = vectors[40:80] + 0.45 * np.abs(vectors[40:80]).mean() * r.standard_normal((40, d))  # many near the limit
+    codes = pa.chunked_array([[row.tobytes() for row in tree_forest.pack(vectors)]])
+    assert {len(x) for x in codes.to_pylist()} == {d + 4}
+    unit = tree_forest.unit(vectors)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -1)
+    for least in (0.9, float(np.median(cosines.max(axis=1)))):
+        maybe = tree_forest.maybe_close(codes, least)
+        assert maybe[(cosines >= least).any(axis=1)].all()
+        assert not maybe[(cosines < least - 0.1).all(axis=1)].any()
+
+
 def test_rules_reject_symbols_and_repetition(spark, docs, empty):
     clean = [(i, words(i, 60).replace(" m", ". M"), None, 0) for i in range(100, 180)]
     # made-up junk: a symbol behind every word, and one line again and again
