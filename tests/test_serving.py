@@ -140,3 +140,11 @@ def test_empty_log_is_valid(spark, sf0001, tmp_path):
 
     read_interactions(spark, sf0001).limit(0).write.parquet(f"{tmp_path}/interactions.parquet")
     assert validate_interactions(spark, str(tmp_path)).count() == 0
+
+
+def test_popular_books_fill_lists_past_repeated_pairs(spark):
+    listed = spark.createDataFrame([(1, []), (2, [12]), (3, [11, 12, 13])], "user_id bigint, book_ids array<bigint>")
+    seen = spark.createDataFrame([(1, 11), (1, 11), (1, 12), (1, 49), (2, 11), (3, 14), (4, 15)], "user_id bigint, book_id bigint")
+    popular = spark.createDataFrame([(10 + i, i) for i in range(1, 41)], "book_id bigint, rank bigint")
+    found = serving.fill_from_popular(listed, seen, popular, 3)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 13), (1, 2, 14), (1, 3, 15), (2, 2, 13), (2, 3, 14)]
